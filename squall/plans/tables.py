@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from squall.operators.patterns import numbered_episode_events as number
 from squall.sources.ingest import TierCuts, build_processed_events
 from squall.sources.landed import newest_revision_rows
 
 _PROCESSED: dict[tuple[str, str], tuple[DataFrame, TierCuts]] = {}
 _RAW: dict[tuple[str, str], DataFrame] = {}
+_NUMBERED: dict[tuple[str, str], DataFrame] = {}
 
 
 def _key(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -43,9 +45,18 @@ def kept_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     return _RAW[key]
 
 
+def numbered_episode_events(spark: SparkSession, root: str) -> DataFrame:
+    """Episode events numbered in (episode, time, id) order, checkpointed once."""
+    key = _key(spark, root)
+    if key not in _NUMBERED:
+        _NUMBERED[key] = number(processed_events(spark, root))
+    return _NUMBERED[key]
+
+
 def release(spark: SparkSession) -> None:
     """Unpersist every cached input of this session."""
     app = spark.sparkContext.applicationId
+    _NUMBERED.clear()
     for store in (_PROCESSED, _RAW):
         for key in [k for k in store if k[0] == app]:
             value = store.pop(key)
