@@ -1,12 +1,13 @@
 """Session settings and shared output locations.
 
-The library never invents a machine-local folder on its own: anything it
-writes goes under the session's ``spark.checkpoint.dir`` (shared storage on
-a cluster) or under ``squall.output.dir`` when that is set.
+Anything the library writes goes under the session's ``spark.checkpoint.dir``
+(shared storage on a cluster) or under ``squall.output.dir`` when that is
+set. Only a single-machine session without either gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,18 +36,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not checkpoint_dir_of(spark):
+    unset = not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None)
+    if checkpoint_dir and unset:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     return spark
 
 
 def checkpoint_dir_of(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any."""
+    """The shared checkpoint folder named by the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``). A single-machine
+    session (``local`` master) with none set gets a fresh folder of its own,
+    since there every task shares the one machine's disk.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="squall-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if value:
         spark.sparkContext.setCheckpointDir(value)
         return spark.sparkContext.getCheckpointDir() or value
