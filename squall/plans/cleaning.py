@@ -15,7 +15,6 @@ from squall.plans.tables import kept_raw_rows, processed_events, processed_with_
 from squall.session import output_root
 from squall.sinks import read_result_csv, write_result_csv
 from squall.sources.ingest import clean_coordinates as clean_coordinates_op
-from squall.sources.ingest import write_processed
 from squall.sources.landed import latest_revision_files as latest_files_op
 from squall.sources.landed import missing_years, read_file_listing
 
@@ -25,15 +24,13 @@ INGEST_COLUMNS = ["EVENT_ID", "EPISODE_ID", "STATE", "EVENT_TYPE", "BEGIN_DATE_T
                   "DAMAGE_CLASS", "source_file"]
 
 
-def ingest_storm_events(spark: SparkSession, root: str, store: bool = True) -> DataFrame:
+def ingest_storm_events(spark: SparkSession, root: str) -> DataFrame:
     """Processed events: newest readable revision per year, one row per event.
 
-    With ``store`` the full table is written partitioned by YEAR, with the
-    tier cut points beside it, under the session's output folder.
+    The full table is stored partitioned by YEAR with the tier cut points
+    beside it (see ``stored_processed_path``); this returns its main columns.
     """
-    df, cuts = processed_with_cuts(spark, root)
-    if store:
-        write_processed(df, cuts, f"{output_root(spark)}/processed_events")
+    df, _ = processed_with_cuts(spark, root)
     return df.select(*INGEST_COLUMNS)
 
 

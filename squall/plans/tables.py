@@ -12,11 +12,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from squall.operators.patterns import numbered_episode_events as number
-from squall.sources.ingest import TierCuts, build_processed_events
+from squall.session import scratch_path
+from squall.sources.ingest import TierCuts, build_processed_events, read_processed, write_processed
 from squall.sources.landed import newest_revision_rows
 
 _PROCESSED: dict[tuple[str, str], tuple[DataFrame, TierCuts]] = {}
 _RAW: dict[tuple[str, str], DataFrame] = {}
+_STORED: dict[tuple[str, str], str] = {}
 _NUMBERED: dict[tuple[str, str], DataFrame] = {}
 
 
@@ -25,13 +27,29 @@ def _key(spark: SparkSession, root: str) -> tuple[str, str]:
 
 
 def processed_with_cuts(spark: SparkSession, root: str) -> tuple[DataFrame, TierCuts]:
+    """The processed table, written once per run (partitioned by YEAR) and read back.
+
+    Later stages plan over a plain Parquet scan with partition pruning on
+    YEAR instead of re-deriving every parsed column, and a lost executor
+    re-reads stored files instead of re-parsing the landed rows.
+    """
     key = _key(spark, root)
     if key not in _PROCESSED:
         df, cuts = build_processed_events(spark, root)
-        _PROCESSED[key] = (df.persist(StorageLevel.MEMORY_AND_DISK), cuts)
+        path = scratch_path(spark, "processed-events")
+        write_processed(df, cuts, path)
+        stored, cuts = read_processed(spark, path)
+        _STORED[key] = path
+        _PROCESSED[key] = (stored.persist(StorageLevel.MEMORY_AND_DISK), cuts)
     return _PROCESSED[key]
 
 
+def stored_processed_path(spark: SparkSession, root: str) -> str:
+    """Where this run stored the processed table built from ``root``."""
+    processed_with_cuts(spark, root)
+    return _STORED[_key(spark, root)]
+
+
 def processed_events(spark: SparkSession, root: str) -> DataFrame:
     """The processed event table built from the landed tables under ``root``."""
     return processed_with_cuts(spark, root)[0]

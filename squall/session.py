@@ -24,7 +24,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None,
-                  app_name: str = "squall") -> SparkSession:
+                  app_name: str = "squall", driver_memory: str = "16g") -> SparkSession:
     """A session with the settings the jobs are written for.
 
     ``checkpoint_dir`` is applied only when the session has none yet.
@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.session.timeZone", "UTC"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
