@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from squall.operators import patterns as pt
 from squall.operators import spatial, zones
 from squall.plans.tables import numbered_episode_events, processed_events, processed_with_cuts
+from squall.plans.typology import morans_i, ward_type_clusters
 from squall.session import output_root
+from squall.sinks import save_results
 
 DEFAULT_EPS = 0.015
 DEFAULT_MIN_PTS = 20
 
 _LABELS: dict[tuple, DataFrame] = {}
+_SWEEPS: dict[tuple, DataFrame] = {}
 
 
 def high_damage_points(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +39,12 @@ def dbscan_zones(spark: SparkSession, root: str, eps: float = DEFAULT_EPS,
 
 
 def dbscan_sweep(spark: SparkSession, root: str) -> DataFrame:
-    return spatial.dbscan_sweep(high_damage_points(spark, root))
+    """Clusters, noise and silhouette over the radius and density grid (computed once per run)."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _SWEEPS:
+        sweep = spatial.dbscan_sweep(high_damage_points(spark, root))
+        _SWEEPS[key] = sweep.persist(StorageLevel.MEMORY_AND_DISK)
+    return _SWEEPS[key]
 
 
 def dbscan_auto_select(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +77,9 @@ def zone_profiles(spark: SparkSession, root: str, eps: float = DEFAULT_EPS,
     return zones.zone_profiles(members)
 
 
-def hazard_score(spark: SparkSession, root: str) -> DataFrame:
-    return zones.hazard_score(zone_profiles(spark, root))
+def hazard_score(spark: SparkSession, root: str, eps: float = DEFAULT_EPS,
+                 min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
+    return zones.hazard_score(zone_profiles(spark, root, eps, min_pts))
 
 
 def _transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -83,8 +92,9 @@ def zone_escalation(spark: SparkSession, root: str, eps: float = DEFAULT_EPS,
                                  _transitions(spark, root))
 
 
-def zone_summary(spark: SparkSession, root: str) -> DataFrame:
-    profiles = zone_profiles(spark, root)
+def zone_summary(spark: SparkSession, root: str, eps: float = DEFAULT_EPS,
+                 min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
+    profiles = zone_profiles(spark, root, eps, min_pts)
     return zones.zone_summary(profiles, zones.hazard_score(profiles))
 
 
@@ -117,9 +127,6 @@ def hazard_zone_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def clustering_report(spark: SparkSession, root: str) -> DataFrame:
     """Save the sweep, the auto-selected cluster profiles, type clusters and Moran's I."""
-    from squall.plans.typology import morans_i, ward_type_clusters
-    from squall.sinks import save_results
-
     eps, min_pts = _auto_setting(spark, root)
     return save_results({
         "dbscan_parameter_sensitivity": dbscan_sweep(spark, root),
