@@ -173,7 +173,8 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, id_col: str = "row_id")
     if not counts:
         return train.withColumn("synthetic", F.lit(False))
     target = max(counts.values())
-    base = train.select(id_col, "label", "features").withColumn("synthetic", F.lit(False))
+    base = train.select(id_col, "label", "features").withColumns(
+        {"synthetic": F.lit(False), "seed_id": F.col(id_col)})
     out = base
     for c, n in sorted(counts.items()):
         need = target - n
@@ -201,6 +202,6 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, id_col: str = "row_id")
         stride = per_row + 1
         synth = synth.select(
             (-(F.col("id") * stride + F.col("j") + 1)).cast("long").alias(id_col),
-            F.lit(c).alias("label"), "features", F.lit(True).alias("synthetic"))
+            F.lit(c).alias("label"), "features", F.lit(True).alias("synthetic"), F.col("id").alias("seed_id"))
         out = out.unionByName(synth)
     return out

@@ -97,4 +97,4 @@ def encoded_table(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]
 def smote_oversample(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     enc, _ = encoded_table(spark, root)
     train = enc.filter(F.col("split") == "train").select(F.col("EVENT_ID").alias("row_id"), "label", "features")
-    return ft.smote(train, k)
+    return ft.smote(train, k).select("row_id", "label", "synthetic", "features")
