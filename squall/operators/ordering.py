@@ -60,3 +60,21 @@ def successors(positioned: DataFrame, group: str, value: str, steps: int, pos: s
         nxt = positioned.select(F.col(group).alias("_g"), (F.col(pos) - k).alias("_p"), F.col(value).alias(f"v{k}"))
         out = out.join(nxt, ["_g", "_p"], "inner")
     return out.withColumnRenamed("_g", group).drop("_p")
+
+
+def rank_quantile(df: DataFrame, col: str, p: float) -> float | None:
+    """Linearly interpolated quantile at position p*(n-1), found by global rank.
+
+    The column is range-partitioned and numbered (no single task holds all
+    values); only the one or two rows at the bracketing ranks reach the driver.
+    """
+    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull()) \
+        .withColumn("_g", F.lit(0))
+    n = values.count()
+    if n == 0:
+        return None
+    pos = p * (n - 1)
+    lo, hi = int(pos // 1), min(int(pos // 1) + 1, n - 1)
+    ranked = global_positions(values, "_g", [F.col("_v")])
+    got = {r["_pos"]: r["_v"] for r in ranked.filter(F.col("_pos").isin(lo, hi)).select("_pos", "_v").collect()}
+    return float(got[lo] + (pos - lo) * (got[hi] - got[lo]))
