@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import evaluation as ev
+from squall.session import output_root
 from squall.sources.landed import table_path
 
 
@@ -64,3 +65,49 @@ def bootstrap_ci(spark: SparkSession, root: str, n_boot: int = 1000) -> DataFram
 
 def mcnemar_tests(spark: SparkSession, root: str) -> DataFrame:
     return ev.mcnemar_tests(read_predictions(spark, root))
+
+
+def model_evaluation_report(spark: SparkSession, root: str, n_boot: int = 1000) -> DataFrame:
+    """Evaluation stage as a whole, gathered in one long summary table.
+
+    Rows are (section, subject, measure, value, lower, upper): baselines on
+    the stored labels, bootstrap intervals and kappa of the stored
+    predictions, McNemar statistics of every model pair, and the temporal
+    validation of the forest trained here. Each part is also saved as a
+    result table.
+    """
+    from squall.plans.models import temporal_validation
+
+    pred = read_predictions(spark, root)
+    base = ev.baseline_classifiers(read_labelled(spark, root))
+    boot = ev.bootstrap_ci(pred, n_boot=n_boot)
+    kappa = ev.cohen_kappa(pred)
+    tests = ev.mcnemar_tests(pred)
+    temporal = temporal_validation(spark, root)
+    none = F.lit(None).cast("double")
+    parts = [
+        base.select(F.lit("baseline").alias("section"), F.col("baseline").alias("subject"),
+                    F.explode(F.create_map(*[x for m in ("accuracy", "macro_f1", "kappa")
+                                             for x in (F.lit(m), F.col(m).cast("double"))])).alias("measure", "value"))
+        .select("section", "subject", "measure", "value", none.alias("lower"), none.alias("upper")),
+        boot.select(F.lit("bootstrap").alias("section"), F.col("model").alias("subject"),
+                    F.col("metric").alias("measure"), F.col("point").alias("value"), "lower", "upper"),
+        kappa.select(F.lit("kappa").alias("section"), F.col("model").alias("subject"), F.lit("kappa").alias("measure"),
+                     F.col("kappa").cast("double").alias("value"), none.alias("lower"), none.alias("upper")),
+        tests.select(F.lit("mcnemar").alias("section"), F.concat_ws(" vs ", "Model_A", "Model_B").alias("subject"),
+                     F.explode(F.create_map(F.lit("chi2"), F.col("Chi2").cast("double"), F.lit("p_value"),
+                                            F.col("p_value").cast("double"))).alias("measure", "value"))
+        .select("section", "subject", "measure", "value", none.alias("lower"), none.alias("upper")),
+        temporal.select(F.lit("temporal").alias("section"), F.lit("random_forest").alias("subject"),
+                        F.explode(F.create_map(*[x for m in temporal.columns
+                                                 for x in (F.lit(m), F.col(m).cast("double"))])).alias("measure", "value"))
+        .select("section", "subject", "measure", "value", none.alias("lower"), none.alias("upper")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    folder = f"{output_root(spark)}/results/evaluation"
+    for name, df in (("baselines", base), ("bootstrap", boot), ("kappa", kappa), ("mcnemar", tests),
+                     ("temporal", temporal)):
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return out

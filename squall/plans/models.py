@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from squall.operators import classifiers as cl
 from squall.operators import evaluation as ev
@@ -346,13 +347,13 @@ def learning_curve(spark: SparkSession, root: str, sizes: int = 5, n_folds: int
         share, fold = job
         train = rows.filter((F.col("fold") != fold) & (F.col("_su") < share))
         valid = rows.filter((F.col("fold") == fold) & ~F.col("synthetic"))
-        model = cl.fit("random_forest", params, train.select("id", "label", "features"))
+        model = cl.fit("random_forest", params, train.select("id", "label", "features"), parallel=False)
         real_train = train.filter(~F.col("synthetic")).select("id", "label", "features")
         return (share, fold, real_train.count(), cl.macro_f1(model.predict(real_train)),
                 cl.macro_f1(model.predict(valid.select("id", "label", "features"))))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(run, jobs))
+        results = list(pool.map(inheritable_thread_target(spark)(run), jobs))
     rows.unpersist()
     df = spark.createDataFrame(results, "share double, fold int, train_rows long, train_f1 double, val_f1 double")
     return df.groupBy("share").agg(
@@ -395,14 +396,14 @@ def feature_ablation(spark: SparkSession, root: str, seed: int = 42) -> DataFram
         train = reduced.filter(F.col("split") == "train").select(F.col("EVENT_ID").alias("row_id"), "label",
                                                                  "features")
         grown = ft.smote(train, 5, seed).select(F.col("row_id").alias("id"), "label", "features")
-        model = cl.fit("random_forest", ABLATION_FOREST, grown, seed)
+        model = cl.fit("random_forest", ABLATION_FOREST, grown, seed, parallel=False)
         test = reduced.filter(F.col("split") == "test").select(F.col("EVENT_ID").alias("id"), "label", "features")
         m = ev.label_metrics(ev.confusion_counts(model.predict(test).withColumn("model", F.lit(label)), ["model"]),
                              ["model"]).first()
         return label, ",".join(removed), len(keep), float(m["accuracy"]), float(m["macro_f1"])
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(run, variants.items()))
+        results = list(pool.map(inheritable_thread_target(spark)(run), variants.items()))
     full = next(r for r in results if r[0] == "Full Model")
     out = [(*r, r[3] - full[3], r[4] - full[4]) for r in results]
     return spark.createDataFrame(out, "feature_group string, removed string, n_features int, accuracy double, "
