@@ -279,36 +279,15 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 5, see
     """Mean and deviation of the test macro-F1 drop when one raw feature is shuffled.
 
     Every (feature, repeat) permutation of the whole test split is built at
-    once: test rows are numbered by id, each permutation numbers them by a
-    keyed random draw, and a row receives the feature slots of the row whose
-    random number equals its id number (an equi-join on unique keys). All
-    permuted copies are scored in one pass of the forest.
+    once by ``permuted_copies`` and all copies are scored in one pass of the
+    forest.
     """
     model, _, _ = trained(spark, root, "random_forest")
     _, names = encoded_table(spark, root)
     slots = _raw_feature_slots(names)
-    test = test_rows(spark, root).withColumn("_g", F.lit(0))
-    by_id = global_positions(test, "_g", [F.col("id")], name="pos")
-    n_perm = len(slots) * repeats
-    exploded = by_id.withColumn("perm", F.explode(F.sequence(F.lit(0), F.lit(n_perm - 1))))
-    start_map = F.create_map(*[x for i, (_, a, _) in enumerate(slots) for x in (F.lit(i), F.lit(a + 1))])
-    len_map = F.create_map(*[x for i, (_, _, n) in enumerate(slots) for x in (F.lit(i), F.lit(n))])
+    test = test_rows(spark, root)
+    permuted = permuted_copies(test, [(a, n) for _, a, n in slots], len(names), repeats, seed)
     feat_idx = (F.col("perm") / repeats).cast("int")
-    keyed = exploded.withColumn("_draw", keyed_uniform(F.col("id"), seed, F.col("perm")))
-    donors = global_positions(keyed, "perm", [F.col("_draw"), F.col("id")], name="pos").select(
-        "perm", "pos", F.slice("features", F.element_at(start_map, feat_idx),
-                               F.element_at(len_map, feat_idx)).alias("donor"))
-    width = len(names)
-    receivers = exploded.select("perm", "pos", "id", "label", "features")
-    joined = receivers.join(donors, ["perm", "pos"])
-    a = F.element_at(start_map, feat_idx)
-    n = F.element_at(len_map, feat_idx)
-    empty = F.array().cast("array<double>")
-    permuted = joined.select("perm", "id", "label", F.concat(
-        F.when(a > 1, F.slice("features", F.lit(1), F.greatest(a - 1, F.lit(1)))).otherwise(empty),
-        "donor",
-        F.when(a + n <= width, F.slice("features", a + n, F.greatest(F.lit(width) - (a + n) + 1, F.lit(1))))
-        .otherwise(empty)).alias("features"))
     pipeline = model.parts["pipeline"]
     scored = pipeline.transform(permuted.withColumn("fv", array_to_vector("features"))).select(
         F.col("perm").cast("string").alias("model"), "label", F.col("prediction").cast("int").alias("prediction"))
@@ -325,6 +304,40 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 5, see
         Window.orderBy(F.desc("importance_mean"), "feature")).cast("int")).orderBy("rank")
 
 
+def permuted_copies(rows: DataFrame, slots: list[tuple[int, int]], width: int, repeats: int,
+                    seed: int = 42) -> DataFrame:
+    """(perm, id, label, features): one copy of ``rows`` per (slot group, repeat).
+
+    Copy ``perm`` shuffles the array slots ``slots[perm // repeats]`` (first
+    0-based slot, slot count) across rows and keeps the others. Rows are
+    numbered by id; each copy also numbers them by a keyed random draw, and
+    a row receives the slots of the row whose random number equals its id
+    number - an equi-join on unique keys, with no group held in one task.
+    """
+    by_id = global_positions(rows.withColumn("_g", F.lit(0)), "_g", [F.col("id")], name="pos")
+    n_rows = by_id.count()
+    n_perm = len(slots) * repeats
+    exploded = by_id.withColumn("perm", F.explode(F.sequence(F.lit(0), F.lit(n_perm - 1))))
+    start_map = F.create_map(*[x for i, (a, _) in enumerate(slots) for x in (F.lit(i), F.lit(a + 1))])
+    len_map = F.create_map(*[x for i, (_, n) in enumerate(slots) for x in (F.lit(i), F.lit(n))])
+    feat_idx = (F.col("perm") / repeats).cast("int")
+    a = F.element_at(start_map, feat_idx)
+    n = F.element_at(len_map, feat_idx)
+    keyed = exploded.withColumn("_draw", keyed_uniform(F.col("id"), seed, F.col("perm")))
+    # Positions run on across copies; each copy holds n_rows rows.
+    donors = global_positions(keyed, "perm", [F.col("_draw"), F.col("id")], name="pos").select(
+        "perm", (F.col("pos") - F.col("perm") * F.lit(n_rows)).alias("pos"),
+        F.slice("features", a, n).alias("donor"))
+    receivers = exploded.select("perm", "pos", "id", "label", "features")
+    joined = receivers.join(donors, ["perm", "pos"])
+    empty = F.array().cast("array<double>")
+    return joined.select("perm", "id", "label", F.concat(
+        F.when(a > 1, F.slice("features", F.lit(1), F.greatest(a - 1, F.lit(1)))).otherwise(empty),
+        "donor",
+        F.when(a + n <= width, F.slice("features", a + n, F.greatest(F.lit(width) - (a + n) + 1, F.lit(1))))
+        .otherwise(empty)).alias("features"))
+
+
 def _forest_params(spark: SparkSession, root: str) -> dict:
     return dict(trained(spark, root, "random_forest")[2]["params"])
 

@@ -197,3 +197,29 @@ def test_latent_pca_matches_numpy(spark, data_root):
     errors = np.array([r["recon_error"] for r in anomalies])
     assert anomalies[0]["threshold"] == pytest.approx(np.percentile(errors, 95), rel=1e-12)
     assert sum(r["is_anomaly"] for r in anomalies) <= 0.05 * len(anomalies)
+
+
+def test_permuted_copies_shuffle_only_their_slots(spark):
+    from squall.plans.models import permuted_copies
+    rng = np.random.default_rng(9)
+    base = {i: [float(v) for v in rng.integers(0, 1000, size=5)] for i in range(1, 31)}
+    rows = spark.createDataFrame([(i, i % 4, f) for i, f in base.items()],
+                                 "id long, label int, features array<double>")
+    slots = [(0, 1), (2, 2), (4, 1)]
+    out = permuted_copies(rows, slots, 5, repeats=2).collect()
+    by_perm = {}
+    for r in out:
+        by_perm.setdefault(r["perm"], []).append(r)
+    assert sorted(by_perm) == list(range(6))
+    for perm, copy in by_perm.items():
+        assert sorted(r["id"] for r in copy) == sorted(base)
+        a, n = slots[perm // 2]
+        moved = sorted(tuple(r["features"][a:a + n]) for r in copy)
+        assert moved == sorted(tuple(f[a:a + n]) for f in base.values())
+        for r in copy:
+            f = base[r["id"]]
+            assert list(r["features"][:a]) == f[:a] and list(r["features"][a + n:]) == f[a + n:]
+    # Shuffles differ between repeats of the same slots.
+    first = {r["id"]: r["features"][0] for r in by_perm[0]}
+    second = {r["id"]: r["features"][0] for r in by_perm[1]}
+    assert first != second
