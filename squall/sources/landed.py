@@ -131,3 +131,45 @@ def newest_revision_rows(spark: SparkSession, root: str, first_year: int = FIRST
               .agg(F.max_by(F.struct(*[c for c in columns if c != "EVENT_ID"]),
                             F.struct("_created", "source_file")).alias("r")))
     return picked.select("EVENT_ID", *[F.col(f"r.{c}").alias(c) for c in columns if c != "EVENT_ID"])
+
+
+def read_landed_csvs(spark: SparkSession, paths: list[str], listing: DataFrame | None = None) -> DataFrame:
+    """Detail rows of landed yearly CSV files (gzip or plain), unioned by column name.
+
+    Each file is parsed with its own header, since the archive's column
+    order and set changed over the years; quoted fields may span lines.
+    Columns are cast to the declared detail schema (unparseable numbers
+    become null), ``source_file`` is the file's name, and ``landed_at`` comes
+    from the file listing when one is given. A file that cannot be parsed is
+    skipped; if none can, the call fails. Reading loops over files, not rows.
+    """
+    parts = []
+    for path in paths:
+        try:
+            df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                  .csv(path).select("*", F.col("_metadata.file_name").alias("source_file")))
+            df.schema  # parses the header now, so a broken file is skipped here
+        except Exception:
+            continue
+        parts.append(df.toDF(*[c.strip().upper() if c != "source_file" else c for c in df.columns]))
+    if not parts:
+        raise FileNotFoundError("no readable detail CSV among the given paths")
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p, allowMissingColumns=True)
+    typed = []
+    for field in DETAIL_SCHEMA.fields:
+        if field.name == "landed_at":
+            continue
+        if field.name in rows.columns:
+            col = F.col(field.name)
+            typed.append((col if isinstance(field.dataType, T.StringType) else col.try_cast(field.dataType))
+                         .alias(field.name))
+        else:
+            typed.append(F.lit(None).cast(field.dataType).alias(field.name))
+    out = rows.select(*typed)
+    if listing is None:
+        return out.withColumn("landed_at", F.lit(None).cast(T.TimestampNTZType()))
+    # The listing has one row per landed file: bounded by the archive's file count.
+    names = listing.select(F.col("file_name").alias("source_file"), "landed_at").dropDuplicates(["source_file"])
+    return out.join(F.broadcast(names), "source_file", "left").select(*[f.name for f in DETAIL_SCHEMA.fields])
