@@ -136,11 +136,13 @@ def mlp_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mlp_history(spark: SparkSession, root: str) -> DataFrame:
-    """Objective value per training iteration of the network."""
+    """Training and held-out loss and accuracy per epoch of the network."""
     _tiers(spark, root, "neural_network")
     model = _CACHE[_key(spark, root, "model", "neural_network")][0]
-    rows = [(h["epoch"], h["train_loss"], h["val_loss"], h["val_accuracy"]) for h in model.params["history"]]
-    return spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double, val_accuracy double")
+    rows = [(h["epoch"], h["train_loss"], h["train_accuracy"], h["val_loss"], h["val_accuracy"])
+            for h in model.params["history"]]
+    return spark.createDataFrame(rows, "epoch int, train_loss double, train_accuracy double, val_loss double, "
+                                       "val_accuracy double")
 
 
 def random_search_cv(spark: SparkSession, root: str, family: str = "decision_tree") -> DataFrame:

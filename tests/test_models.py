@@ -223,3 +223,37 @@ def test_permuted_copies_shuffle_only_their_slots(spark):
     first = {r["id"]: r["features"][0] for r in by_perm[0]}
     second = {r["id"]: r["features"][0] for r in by_perm[1]}
     assert first != second
+
+
+def test_network_gradients_match_finite_differences():
+    from squall.operators import tiernet
+    widths = [3, 6, 4, 3]
+    flat = ae.init_weights(widths, 11)
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(7, 3)), rng.integers(0, 3, size=7)
+
+    def loss(theta):
+        p = tiernet.softmax(tiernet.logits(ae.unflatten(theta, widths), x))
+        return -np.mean(np.log(p[np.arange(7), y]))
+
+    _, _, grads = tiernet._gradients(ae.unflatten(flat, widths), x, y, None, [])
+    g = np.concatenate([np.concatenate([gw.ravel(), gb]) for gw, gb in grads])
+    eps = 1e-6
+    for i in range(0, len(flat), 5):
+        up, down = flat.copy(), flat.copy()
+        up[i] += eps
+        down[i] -= eps
+        assert g[i] == pytest.approx((loss(up) - loss(down)) / (2 * eps), rel=1e-4, abs=1e-8)
+
+
+def test_network_probabilities_and_reload(spark):
+    data = _toy_tiers(spark, n=240)
+    model = cl.fit("neural_network", {"epochs": 30}, data)
+    pred = model.predict(data).orderBy("id").collect()
+    assert all(abs(sum(r["probability"]) - 1.0) < 1e-6 for r in pred)
+    assert cl.macro_f1(model.predict(data)) > 0.5
+    path = os.path.join(tempfile.mkdtemp(prefix="model-test-"), "m")
+    model.save(spark, path)
+    again = cl.TierModel.load(spark, path).predict(data.repartition(3)).orderBy("id").collect()
+    for a, b in zip(again, pred):
+        assert a["prediction"] == b["prediction"] and np.allclose(a["probability"], b["probability"])
