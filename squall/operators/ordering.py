@@ -19,11 +19,12 @@ from squall.session import checkpoint_dir_of
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if checkpoint_dir_of(spark):
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder (lineage cut, stable on retries)."""
+    if checkpoint_dir_of(df.sparkSession):
         return df.checkpoint(eager=True)
-    raise RuntimeError("a checkpoint folder (spark.checkpoint.dir) is required to number rows")
+    raise RuntimeError("a checkpoint folder (spark.checkpoint.dir) is required")
+
 
 
 def global_positions(df: DataFrame, group: str, order: list[Column], n_partitions: int | None = None,
@@ -35,7 +36,7 @@ def global_positions(df: DataFrame, group: str, order: list[Column], n_partition
                .sortWithinPartitions(F.col(group), *order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
-    ordered = _materialize(ordered)
+    ordered = checkpointed(ordered)
     counts = {r["_pid"]: r["count"] for r in ordered.groupBy("_pid").count().collect()}
     offsets, running = {}, 0
     for pid in sorted(counts):

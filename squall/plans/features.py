@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import features as ft
+from squall.operators.ordering import checkpointed
 from squall.plans.tables import processed_events
 
 _CACHE: dict[tuple, object] = {}
@@ -38,7 +39,7 @@ def split_table(spark: SparkSession, root: str) -> DataFrame:
     """Imputed feature rows with their train/test split (stored as a column)."""
     key = _key(spark, root, "split")
     if key not in _CACHE:
-        split = ft.stratified_split(impute_features(spark, root)).checkpoint(eager=True)
+        split = ft.stratified_split(impute_features(spark, root)).transform(checkpointed)
         _CACHE[key] = split
     return _CACHE[key]
 
@@ -89,7 +90,7 @@ def encoded_table(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]
         scaled = ft.standardize(split, ft.NUMERIC, F.col("split") == "train")
         coded = ft.one_hot_codes(scaled, levels)
         enc, names = ft.encoded_vector(coded, levels)
-        enc = enc.select("EVENT_ID", "label", "split", "YEAR_RAW", "features").checkpoint(eager=True)
+        enc = enc.select("EVENT_ID", "label", "split", "YEAR_RAW", "features").transform(checkpointed)
         _CACHE[key] = (enc, names)
     return _CACHE[key]
 

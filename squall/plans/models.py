@@ -21,6 +21,7 @@ from pyspark.util import inheritable_thread_target
 from squall.operators import classifiers as cl
 from squall.operators import evaluation as ev
 from squall.operators import features as ft
+from squall.operators.ordering import checkpointed
 from squall.operators.ordering import global_positions
 from squall.operators.sampling import keyed_uniform
 from squall.plans.features import FOLDS_DEFAULT, FOLDS_KNN, FOLDS_SVM, encoded_table, impute_features
@@ -66,7 +67,7 @@ def training_rows(spark: SparkSession, root: str, n_folds: int, smote_k: int) ->
         grown = ft.smote(train.select(F.col("EVENT_ID").alias("row_id"), "label", "features"), smote_k)
         rows = grown.join(folds, "seed_id").select(F.col("row_id").alias("id"), "label", "features", "fold",
                                                    "synthetic", "seed_id")
-        _CACHE[key] = rows.checkpoint(eager=True)
+        _CACHE[key] = rows.transform(checkpointed)
     return _CACHE[key]
 
 
