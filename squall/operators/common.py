@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Row bound under which a lookup table keyed by data labels is broadcast.
+BROADCAST_MAX_ROWS = 100_000
+
 
 def top_values(df: DataFrame, col: str, n: int, weight: Column | None = None,
                alias: str = "n") -> DataFrame:
@@ -18,6 +22,18 @@ def top_values(df: DataFrame, col: str, n: int, weight: Column | None = None,
             .orderBy(F.desc(alias), F.asc(col)).limit(n))
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its counted rows are at most ``max_rows``.
+
+    For lookup tables keyed by labels from the data (states, event types,
+    landed files): they are small in practice, but nothing in the data
+    promises it, so the table is persisted, counted, and joined by shuffle
+    when it is larger than the bound.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
 def rank_small(df: DataFrame, order: list[Column], name: str = "rank",
                partition: list[str] | None = None) -> DataFrame:
     """Row number over an already aggregated (small) table."""

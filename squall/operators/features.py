@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squall.operators.common import broadcast_if_small
 from squall.operators.neighbours import knn
 from squall.operators.ordering import global_positions
 from squall.operators.sampling import keyed_uniform
@@ -40,10 +41,10 @@ def impute_features(rows: DataFrame) -> DataFrame:
     """Fixed fills, state-median coordinates (then the filled column's median), drop incomplete rows."""
     filled = rows.fillna({"MAGNITUDE": 0.0, "PATH_LENGTH_DEG": 0.0, "EF_NUMERIC": -1, "EPISODE_SIZE": 0,
                           "LOG_DURATION": 0.0, "DECADE": 0, "IS_COASTAL": 0})
-    # One row per state: the median table is bounded by the number of states.
+    # One row per state; broadcast once its size is checked.
     medians = (filled.filter(F.col("STATE").isNotNull()).groupBy("STATE")
                .agg(F.percentile("BEGIN_LAT", 0.5).alias("_mlat"), F.percentile("BEGIN_LON", 0.5).alias("_mlon")))
-    filled = filled.join(F.broadcast(medians), "STATE", "left").withColumns({
+    filled = filled.join(broadcast_if_small(medians), "STATE", "left").withColumns({
         "BEGIN_LAT": F.coalesce("BEGIN_LAT", "_mlat"), "BEGIN_LON": F.coalesce("BEGIN_LON", "_mlon")})
     filled = filled.persist(StorageLevel.MEMORY_AND_DISK)
     overall = filled.agg(F.percentile("BEGIN_LAT", 0.5), F.percentile("BEGIN_LON", 0.5)).first()

@@ -125,33 +125,28 @@ CORRELATION_COLUMNS = ["TOTAL_DAMAGE", "DAMAGE_PROPERTY_NUM", "DAMAGE_CROPS_NUM"
 def correlation_matrix(df: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson r of every ordered column pair over pairwise-complete rows, in one scan.
 
-    Co-moments come from ``regr_*`` aggregates, which skip a row when either
-    value is null; r is null for fewer than two pairs or a constant column.
+    Each row yields one (pair, x, y) record per unordered column pair and a
+    single grouped aggregation takes the co-moments with ``regr_*``, which
+    skip a record when either value is null; r is null for fewer than two
+    pairs or a constant column. Four aggregates over a pair key keep the
+    generated code small however many columns are asked for, and partial
+    aggregation leaves one record per pair and task for the shuffle.
     """
-    aggs = []
-    names = []
-    for ia, a in enumerate(columns):
-        for b in columns[ia:]:
-            tag = f"{a}__{b}"
-            y, x = F.col(b).cast("double"), F.col(a).cast("double")
-            aggs += [F.regr_count(y, x).alias(f"n_{tag}"), F.regr_sxx(y, x).alias(f"sxx_{tag}"),
-                     F.regr_syy(y, x).alias(f"syy_{tag}"), F.regr_sxy(y, x).alias(f"sxy_{tag}")]
-            names.append((a, b))
-    moments = df.agg(*aggs)
-    structs = []
-    for a, b in names:
-        tag = f"{a}__{b}"
-        n = F.col(f"n_{tag}").cast("long")
-        r = F.when((n >= 2) & (F.col(f"sxx_{tag}") > 0) & (F.col(f"syy_{tag}") > 0),
-                   F.col(f"sxy_{tag}") / F.sqrt(F.col(f"sxx_{tag}") * F.col(f"syy_{tag}")))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                n.alias("n_pairs"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    n.alias("n_pairs"), r.alias("r")))
-    return moments.select(F.inline(F.array(*structs)))
+    pairs = [(a, b) for ia, a in enumerate(columns) for b in columns[ia:]]
+    records = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                        for a, b in pairs])
+    moments = (df.select(F.inline(records))
+               .groupBy("col_a", "col_b")
+               .agg(F.regr_count("y", "x").cast("long").alias("n_pairs"), F.regr_sxx("y", "x").alias("sxx"),
+                    F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")))
+    r = F.when((F.col("n_pairs") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when(F.col("col_a") == F.col("col_b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    both = F.array(F.struct(F.col("col_a"), F.col("col_b")),
+                   F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b")))
+    return (moments.select(F.explode(F.array_distinct(both)).alias("p"), "n_pairs", r.alias("r"))
+            .select("p.col_a", "p.col_b", "n_pairs", "r"))
 
 
 def missing_profile(raw: DataFrame, top_n: int = 25) -> DataFrame:

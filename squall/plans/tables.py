@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squall.operators.patterns import numbered_episode_events as number
 from squall.session import scratch_path
-from squall.sources.ingest import TierCuts, build_processed_events, read_processed, write_processed
+from squall.sources.ingest import TierCuts, process_events, read_processed, write_processed
 from squall.sources.landed import newest_revision_rows
 
 _PROCESSED: dict[tuple[str, str], tuple[DataFrame, TierCuts]] = {}
@@ -35,9 +35,15 @@ def processed_with_cuts(spark: SparkSession, root: str) -> tuple[DataFrame, Tier
     """
     key = _key(spark, root)
     if key not in _PROCESSED:
-        df, cuts = build_processed_events(spark, root)
+        # The persisted raw rows feed both the event rows and the episode
+        # counts joined back onto them, so the revision choice runs once.
+        # They are released after the write unless another job cached them.
+        shared = key in _RAW
+        df, cuts = process_events(kept_raw_rows(spark, root))
         path = scratch_path(spark, "processed-events")
         write_processed(df, cuts, path)
+        if not shared:
+            _RAW.pop(key).unpersist()
         stored, cuts = read_processed(spark, path)
         _STORED[key] = path
         _PROCESSED[key] = (stored.persist(StorageLevel.MEMORY_AND_DISK), cuts)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from squall.operators.common import broadcast_if_small
+
 # Year range the archive covers for analysis.
 FIRST_YEAR = 1996
 LAST_YEAR = 2024
@@ -170,6 +172,6 @@ def read_landed_csvs(spark: SparkSession, paths: list[str], listing: DataFrame |
     out = rows.select(*typed)
     if listing is None:
         return out.withColumn("landed_at", F.lit(None).cast(T.TimestampNTZType()))
-    # The listing has one row per landed file: bounded by the archive's file count.
+    # One row per landed file; broadcast once its size is checked.
     names = listing.select(F.col("file_name").alias("source_file"), "landed_at").dropDuplicates(["source_file"])
-    return out.join(F.broadcast(names), "source_file", "left").select(*[f.name for f in DETAIL_SCHEMA.fields])
+    return out.join(broadcast_if_small(names), "source_file", "left").select(*[f.name for f in DETAIL_SCHEMA.fields])
