@@ -168,8 +168,15 @@ def build_processed_events(spark: SparkSession, root: str, first_year: int = FIR
 
 
 def write_processed(processed: DataFrame, cuts: TierCuts, path: str) -> None:
-    """Store the table partitioned by YEAR, with its cut points beside it."""
-    processed.write.mode("overwrite").partitionBy("YEAR").parquet(f"{path}/events")
+    """Store the table partitioned by YEAR, with its cut points beside it.
+
+    Rows are range-partitioned on (YEAR, EVENT_ID) before the write, so each
+    task holds a contiguous slice and writes files for one or two years
+    instead of one small file per year it happens to hold; within a file the
+    EVENT_IDs are ordered, which keeps their Parquet min/max statistics tight.
+    """
+    laid_out = processed.repartitionByRange("YEAR", "EVENT_ID")
+    laid_out.write.mode("overwrite").partitionBy("YEAR").parquet(f"{path}/events")
     spark = processed.sparkSession
     spark.createDataFrame([(cuts.q1, cuts.q2, cuts.q3)], "q1 double, q2 double, q3 double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/tier_cuts")
