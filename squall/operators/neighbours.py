@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _OUT_SCHEMA = "qid long, rid long, d double"
-# Query rows handled per NumPy step inside a block pair (bounds memory).
+# Query rows handled per NumPy step inside a block pair, at most.
 _CHUNK = 256
+# Bytes of the per-step difference array (query rows x references x dims);
+# the step shrinks for wide vectors or large blocks so task memory stays flat.
+_STEP_BYTES = 64 * 1024 * 1024
 
 
 def _block_topk(k: int, metric: str, same_only_other: bool):
@@ -36,18 +39,19 @@ def _block_topk(k: int, metric: str, same_only_other: bool):
         order_r = np.argsort(rid, kind="stable")
         rx, rid = rx[order_r], rid[order_r]
         kk = min(k, rx.shape[0])
+        step = int(max(1, min(_CHUNK, _STEP_BYTES // max(1, rx.shape[0] * rx.shape[1] * 8))))
         parts = []
-        for lo in range(0, qx.shape[0], _CHUNK):
-            diff = qx[lo:lo + _CHUNK, None, :] - rx[None, :, :]
+        for lo in range(0, qx.shape[0], step):
+            diff = qx[lo:lo + step, None, :] - rx[None, :, :]
             if metric == "manhattan":
                 dist = np.abs(diff).sum(axis=2)
             else:
                 dist = np.sqrt((diff * diff).sum(axis=2))
             if same_only_other:
-                dist = np.where(qid[lo:lo + _CHUNK, None] == rid[None, :], np.inf, dist)
+                dist = np.where(qid[lo:lo + step, None] == rid[None, :], np.inf, dist)
             # references are in id order, so a stable sort breaks distance ties by id
             idx = np.argsort(dist, axis=1, kind="stable")[:, :kk]
-            parts.append(pd.DataFrame({"qid": np.repeat(qid[lo:lo + _CHUNK], kk),
+            parts.append(pd.DataFrame({"qid": np.repeat(qid[lo:lo + step], kk),
                                        "rid": rid[idx].reshape(-1),
                                        "d": np.take_along_axis(dist, idx, axis=1).reshape(-1)}))
         out = pd.concat(parts, ignore_index=True)
