@@ -84,28 +84,35 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
         (F.lit(sign) * F.sum((F.col("d") > 0).cast("long"))).cast("long").alias("positive"))
 
 
-def table_before(spark: SparkSession, base: str, batch_id: int | None = None) -> DataFrame | None:
-    """(EVENT_ID, row) of the current table as of before ``batch_id`` (all batches when None)."""
+def table_before(spark: SparkSession, base: str, batch_id: int | None = None,
+                 events: DataFrame | None = None) -> DataFrame | None:
+    """(EVENT_ID, row) of the current table as of before ``batch_id`` (all batches when None).
+
+    ``events`` (an EVENT_ID column) restricts the written rows before they
+    are grouped, so a micro-batch only aggregates the history of the events
+    it touches.
+    """
     try:
         written = spark.read.parquet(f"{base}/rows")
     except Exception:
         return None
     if batch_id is not None:
         written = written.filter(F.col("batch") < batch_id)
+    if events is not None:
+        written = written.join(events, "EVENT_ID", "left_semi")
     return written.groupBy("EVENT_ID").agg(F.max_by("row", "batch").alias("row"))
 
 
 def _upsert_batch(base: str):
     def run(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = table_before(spark, base, batch_id)
         # The batch's changed rows are written first and read back, so the
         # micro-batch is computed once.
         changed.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
         changed = spark.read.parquet(f"{base}/rows/batch={batch_id}")
         plus = _contributions(changed, 1)
-        if previous is not None:
-            replaced = previous.join(changed.select("EVENT_ID"), "EVENT_ID", "left_semi")
+        replaced = table_before(spark, base, batch_id, changed.select("EVENT_ID"))
+        if replaced is not None:
             plus = plus.unionByName(_contributions(replaced, -1))
         plus.write.mode("overwrite").parquet(f"{base}/totals/batch={batch_id}")
     return run
