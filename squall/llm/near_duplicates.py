@@ -27,7 +27,7 @@ from squall.operators.components import connected_components
 
 SIMILARITY = 0.8
 RECALL = 0.999
-BAND_ROWS = 8
+BAND_ROWS = 6
 # Representatives of a cluster that one task compares with as many others.
 BLOCK_DOCS = 1024
 
@@ -123,7 +123,7 @@ def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
 def verify_clusters(members: DataFrame, similarity: float) -> DataFrame:
     """Compares all pairs of representatives in each cluster.
 
-    ``members``: (cluster, blocks, block, rep, copies, text), of which ``blocks`` is the cluster's block count.
+    ``members``: (cluster, blocks, block, rep, copies, shingles), of which ``blocks`` is the cluster's block count.
     Returns rows (rep, other, links): ``links`` is the number of similar documents found for ``rep`` in one
     comparison of blocks, and (rep, other) are links that span the groups found there.
     """
