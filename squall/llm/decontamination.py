@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.llm.tables import read_table
-from squall.llm.words import SHINGLE_WORDS, WordHashes, mixed, shingles
+from squall.llm.words import SHINGLE_WORDS, mixed, shingles, word_hashes
 
 SIMILARITY = 0.8
 BITS = 64
@@ -107,7 +107,7 @@ class ItemIndex:
                 continue
             found = shingles(words, width)
             at = np.flatnonzero(self.filters[width][(found % np.uint64(FILTER_BITS)).astype(np.int64)])
-            at = at[np.isin(found[at], known)]
+            at = at[known[np.minimum(np.searchsorted(known, found[at]), len(known) - 1)] == found[at]]
             if not len(at):
                 continue
             starts: dict[int, set[int]] = defaultdict(set)
@@ -161,8 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     found = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
-        words = WordHashes()
-        shared = spark.sparkContext.broadcast([(r.item_id, words.of(r.text)) for r in rows])
+        shared = spark.sparkContext.broadcast([(r.item_id, word_hashes(r.text)) for r in rows])
         found.append(docs.select("doc_id", "text").mapInPandas(_search(shared, similarity, radius), LEAKS))
     result = found[0]
     for more in found[1:]:
@@ -172,10 +171,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
 def _search(shared, similarity: float, radius: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, words = ItemIndex(shared.value, radius), WordHashes()
+        index = ItemIndex(shared.value, radius)
         for batch in batches:
             rows = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"])
-                    for match in index.matches(words.of(text), similarity)]
+                    for match in index.matches(word_hashes(text), similarity)]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "words", "similarity"])
 
     return search

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.llm.tables import kept_on_disk, read_table
-from squall.llm.words import WordHashes, mixed, shingles
+from squall.llm.words import mixed, shingles, word_hashes
 from squall.operators.components import connected_components
 
 SIMILARITY = 0.8
@@ -37,9 +37,9 @@ def band_count(rows: int = BAND_ROWS, similarity: float = SIMILARITY, recall: fl
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
 
 
-def shingle_set(words: WordHashes, text: str | None) -> np.ndarray:
+def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct shingle hashes of a text."""
-    return np.unique(shingles(words.of(text)))
+    return np.unique(shingles(word_hashes(text)))
 
 
 def band_hashes(found: np.ndarray, rows: int, bands: int) -> np.ndarray:
@@ -62,11 +62,10 @@ def signatures(docs: DataFrame, rows: int, bands: int) -> DataFrame:
     """(doc_id, set_key, bands): documents with equal shingle sets have equal keys; without words both are null."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordHashes()
         for batch in batches:
             keys, signed = [], []
             for text in batch["text"]:
-                found = shingle_set(words, text)
+                found = shingle_set(text)
                 if len(found):
                     # Two independent sums over the set, and its size, name it.
                     keys.append(f"{len(found):x}.{int(found.sum()):x}.{int(mixed(found).sum()):x}")
@@ -192,9 +191,8 @@ def _with_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``members`` with the shingle set of their representative's text."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordHashes()
         for batch in batches:
-            batch["shingles"] = [shingle_set(words, text).view(np.int64) for text in batch.pop("text")]
+            batch["shingles"] = [shingle_set(text).view(np.int64) for text in batch.pop("text")]
             yield batch
 
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(members, "rep").dropDuplicates(["rep"])

@@ -6,23 +6,12 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-# Distinct words remembered per task; the memory is emptied when it is full.
-REMEMBERED_WORDS = 300_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """Hash of each word, worked out once. ``of(text)`` lower-cases and splits at white space."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
-        return value
-
-    def of(self, text: str | None) -> np.ndarray:
-        words = (text or "").lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hash of each word of ``text``, lower-cased and split at white space; none for a null text."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, (text or "").lower().split())), dtype=np.uint64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
