@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.llm.labelled import isotonic_curve, labelled_sample, part_of
@@ -97,16 +97,10 @@ def fit_quality(sample: DataFrame) -> QualityModel:
     return QualityModel(good, bad, *isotonic_curve(scored))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with the probability of good quality in ``quality_score``; null and empty texts get the score of
-    a text that both dictionaries fit alike."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def probability(texts: pd.Series) -> pd.Series:
-        m = shared.value
-        return pd.Series(np.interp(size_differences(texts, m.good, m.bad), m.raw, m.probability))
-
-    return docs.withColumn("quality_score", F.pandas_udf(probability, "double")("text"))
+def quality_of(text: Column, model: QualityModel) -> Column:
+    """Probability that a text is of good quality. Null and empty texts score as one that both dictionaries fit alike."""
+    good, bad, corners, values = model
+    return F.pandas_udf(lambda texts: pd.Series(np.interp(size_differences(texts, good, bad), corners, values)), "double")(text)
 
 
 def fitted_on(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:
@@ -118,6 +112,6 @@ def fitted_on(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of good quality for every document, learned from the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return score_quality(docs, fitted_on(spark, folder, docs)).select(
-        "doc_id", (id_bucket(F.col("doc_id"), 3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
-        (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", quality_of(F.col("text"), fitted_on(spark, folder, docs)).alias("score"))
+    return scored.select("doc_id", (id_bucket(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
