@@ -75,7 +75,7 @@ def mixing_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_c
                .withColumn("odds", F.greatest(rate - F.col("copies"), F.lit(0.0)))
                .withColumn("missing", F.col("odds") * F.col("source_size")))
     targets = broadcast_if_small(targets.withColumnRenamed("source", "of"))
-    ranked = (documents.join(targets, F.col("source").eqNullSafe(F.col("of"))).where("missing > 0")
+    ranked = (documents.join(targets, F.col("source").eqNullSafe(F.col("of"))).where("size <= missing")  # a larger one cannot fit
               .select("of", "missing", "doc_id", "size", _rank(F.col("odds"), seed).alias("rank"))
               .withColumn("bin", F.floor(F.col("rank") * RANK_BINS)))
     bins = (ranked.groupBy("of", "missing", "bin").agg(F.sum("size").alias("words"), F.max("rank").alias("rank"))
@@ -112,7 +112,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
     """
     slim = kept_on_disk(docs.select("doc_id", "source", _size().alias("size")))
     plan = broadcast_if_small(mixing_plan(slim, weights, most_copies, seed).withColumnRenamed("source", "of"))
-    more = (F.col("odds") > 0) & ((_rank(F.col("odds"), seed) <= F.col("cut")) | F.col("doc_id").eqNullSafe(F.col("closing_id")))
+    fits = (F.col("odds") > 0) & (F.col("size") <= F.col("odds") * F.col("source_size"))
+    more = fits & ((_rank(F.col("odds"), seed) <= F.col("cut")) | F.col("doc_id").eqNullSafe(F.col("closing_id")))
     rows = docs.select("doc_id", "source", _size().alias("size"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     copies = F.when(F.col("size") > 0, F.col("copies") + F.when(more, 1).otherwise(0)).otherwise(0).cast("long")
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
