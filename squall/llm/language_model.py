@@ -7,8 +7,9 @@ which tells how well a word fits what stands before it. Spelling runs over
 character n-grams: contexts are states, an arc reads a character and leads to
 the longest known context, and where a state lacks an arc, its failure arc
 leads to the context without the oldest character, at the price of the backoff
-weight. One pass over a text carries the state along, from word to word, and
-adds up log-probabilities.
+weight. One pass over a text carries the state along and adds up
+log-probabilities. From one word to the next it carries the last character and
+the space, so that a word after the same character is spelled only once.
 
 Counts come from all training documents and may outgrow any machine. Documents
 are therefore dealt into blocks. A block lists the n-grams and words that it
@@ -22,7 +23,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -44,9 +45,14 @@ CODE_POINTS = 0x110000
 UNKNOWN_SHARE = 0.5
 
 
-def line_of(words: list[str]) -> str:
-    """What is spelled for a text: a space, each word with a space after it, and the end mark."""
-    return " ".join(["", *words, END])
+def steps_of(words: list[str]) -> list[str]:
+    """The steps that a text takes: each word, and the end mark, behind the last character before it and a space."""
+    return list(map(add, [" ", *[word[-1] + " " for word in words]], [*words, END]))
+
+
+def line_of(step: str) -> tuple[str, int]:
+    """What is spelled for a step, and where it begins: a word ends with a space."""
+    return step if step[-1] == END else step + " ", step.index(" ") + 1
 
 
 class Context(dict):
@@ -85,39 +91,45 @@ class BackoffAutomaton:
             self.states[text] = Context(self, text)
         return self.states[text]
 
-    def score(self, words: list[str], known: dict[str, int], tokens: int, kinds: int) -> float:
-        """Log10 probability of the words and the end mark after them.
-
-        ``known`` counts training words and end marks, ``tokens`` in all and ``kinds`` of them. All unknown words are one event,
-        so the probabilities of what may come next add up to 1 at most. Smoothing is Witten-Bell, as for characters.
-        """
-        kinds = max(kinds, 1)
-        unknown, spelling = math.log10(kinds * UNKNOWN_SHARE), kinds * (1 - UNKNOWN_SHARE)
-        total, state = 0.0, self.state(" ")
-        for word in [*words, END]:
-            spelled = 0.0
-            for char in word if word == END else word + " ":
-                value, state = state[char]
-                spelled += value
-            seen = known.get(word, 0)
-            total += math.log10(seen + spelling * 10 ** spelled) if seen else unknown
-        return total - (len(words) + 1) * math.log10(tokens + kinds)
-
-
-def gram_counts(lines: Iterable[str]) -> list[Counter]:
-    """Counts of the n-grams of each order from 1 to ``ORDER`` that end after a line's first character."""
-    longest, early = Counter(), [Counter() for _ in range(ORDER)]
-    for line in lines:
-        longest.update([line[i:i + ORDER] for i in range(len(line) - ORDER + 1)])
-        for order in range(2, min(ORDER, len(line) + 1)):
-            early[order - 1][line[:order]] += 1  # the context is cut off by the beginning of the text
-    orders = [longest]
-    for order in range(ORDER - 1, 0, -1):
-        shorter = Counter(early[order - 1])
-        for gram, n in orders[-1].items():
-            shorter[gram[1:]] += n
-        orders.append(shorter)
-    return orders[::-1]
+    def spell(self, step: str) -> float:
+        """Log10 probability of a step's characters after what it carries."""
+        line, start = line_of(step)
+        total, state = 0.0, self.state(line[:start])
+        for char in line[start:]:
+            value, state = state[char]
+            total += value
+        return total
+
+
+class Steps(dict):
+    """Log10 probability of each step, worked out once.
+
+    ``known`` counts training words and end marks, ``tokens`` in all and ``kinds`` of them. All unknown words are one
+    event, so the probabilities of what may come next add up to 1 at most. Smoothing is Witten-Bell, as for characters.
+    """
+
+    def __init__(self, automaton: BackoffAutomaton, known: dict[str, int], tokens: int, kinds: int):
+        self.automaton, self.known, self.tokens, self.kinds = automaton, known, tokens, max(kinds, 1)
+
+    def __missing__(self, step: str) -> float:
+        seen = self.known.get(step[step.index(" ") + 1:], 0)
+        failed = self.kinds * ((1 - UNKNOWN_SHARE) * 10 ** self.automaton.spell(step) if seen else UNKNOWN_SHARE)
+        value = self[step] = math.log10((seen + failed) / (self.tokens + self.kinds))
+        return value
+
+
+def gram_counts(steps: Counter) -> list[Counter]:
+    """Counts of the n-grams of each order from 1 to ``ORDER`` that end in the spelled part of the steps."""
+    orders = [Counter() for _ in range(ORDER + 1)]
+    for step, n in steps.items():
+        line, start = line_of(step)
+        for end in range(start + 1, len(line) + 1):
+            gram = line[max(0, end - ORDER):end]
+            orders[len(gram)][gram] += n
+    for order in range(ORDER, 1, -1):
+        for gram, n in orders[order].items():
+            orders[order - 1][gram[1:]] += n
+    return orders[1:]
 
 
 def _pack(values: np.ndarray | list[str]) -> bytes:
@@ -140,13 +152,12 @@ def list_needed(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
 
     Words are listed as "w" + word, n-grams as "g" + text. All n-grams of one context go to one shard.
     """
-    words = {True: Counter(), False: Counter()}
-    lines: dict[bool, list[str]] = {True: [], False: []}
+    steps, words = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
     for text, learned in zip(rows["text"], rows["learned"]):
-        found = WORDS.findall(text)
-        words[learned].update(found)
-        words[learned][END] += 1
-        lines[learned].append(line_of(found))
+        steps[learned].update(steps_of(WORDS.findall(text)))
+    for learned, found in steps.items():
+        for step, n in found.items():
+            words[learned][step[step.index(" ") + 1:]] += n
     lists: dict[int, tuple[list[str], list[int]]] = defaultdict(lambda: ([], []))
 
     def put(kind: str, learned: Counter, others: Counter, shard_by: slice) -> None:
@@ -156,7 +167,7 @@ def list_needed(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
             counts.append(learned.get(item, 0))
 
     put("w", words[True], words[False], slice(None))
-    for learned, others in zip(gram_counts(lines[True]), gram_counts(lines[False])):
+    for learned, others in zip(gram_counts(steps[True]), gram_counts(steps[False])):
         put("g", learned, others, slice(None, -1))
     block = int(rows["block"].iloc[0])
     return pd.DataFrame([(shard, block, _pack(items), _pack(np.array(counts, dtype=np.int64))) for shard, (items, counts) in lists.items()],
@@ -206,13 +217,13 @@ def score_block(rows: pd.DataFrame, answers: pd.DataFrame, tokens: int, known_wo
             else:
                 grams[item[1:]] = n
                 followers[item[1:-1]] = total, kinds
-    automaton = BackoffAutomaton(grams, followers)
+    steps = Steps(BackoffAutomaton(grams, followers), words, tokens, known_words)
     base = {word: math.log10((n + 1) / (tokens + known_words + 1)) for word, n in words.items()}
     scores = []
     for doc_id, text, learned in zip(rows["doc_id"], rows["text"], rows["learned"]):
         found = [*WORDS.findall(text), END]
         scores.append((doc_id, not learned, len(found), sum(words[w] > 0 for w in found), tokens, math.fsum(base[w] for w in found),
-                       automaton.score(found[:-1], words, tokens, known_words)))
+                       math.fsum(map(steps.__getitem__, steps_of(found[:-1])))))
     return pd.DataFrame(scores, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 

@@ -108,7 +108,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
     """Every row of ``docs`` as the struct ``row``, with its size, source_size, target, copies and taken words.
 
     A null text has size 0; rows without words are never taken. Repeated rows share one rank and are taken
-    together. An empty table gives an empty one.
+    together. A document larger than what its source still misses is not drawn, so a source of few, very uneven
+    documents may stay below its target. An empty table gives an empty one.
     """
     slim = kept_on_disk(docs.select("doc_id", "source", _size().alias("size")))
     plan = broadcast_if_small(mixing_plan(slim, weights, most_copies, seed).withColumnRenamed("source", "of"))

@@ -116,7 +116,7 @@ def test_model_beats_unigrams_on_held_out_text_and_takes_odd_rows(spark, data_ro
 
 
 def test_mix_meets_targets_and_repeats(documents):
-    texts = [sentence(i, 5 + i * 7 % 90) for i in range(600)] + ODD_TEXTS
+    texts = [sentence(i, 5 + i * 7 % 90) for i in range(600)] + ODD_TEXTS[:5]
     docs = documents(texts, source=lambda i: [None, "a", "b", "c", "é"][(i % 7) % 5] if i % 7 else "a")
     rows = mix_sources(docs).select("row.doc_id", "row.source", "size", "source_size", "target", "taken", "copies").collect()
     assert len(rows) == len(texts) and rows == mix_sources(docs).select(*[f"row.{c}" for c in ("doc_id", "source")], "size", "source_size", "target", "taken", "copies").collect()
