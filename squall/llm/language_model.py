@@ -1,230 +1,175 @@
 """Language-model scoring with a weighted backoff automaton.
 
-The model reads tokens: words and an end mark. Training words have arcs of
-their own, weighted by how often they occur. Beside them stands a failure arc
-that leads to the class of unknown words and to a spelling of the known ones,
-which tells how well a word fits what stands before it. Spelling runs over
-character n-grams: contexts are states, an arc reads a character and leads to
-the longest known context, and where a state lacks an arc, its failure arc
-leads to the context without the oldest character, at the price of the backoff
-weight. One pass over a text carries the state along and adds up
-log-probabilities. From one word to the next it carries the last character and
-the space, so that a word after the same character is spelled only once.
+The model reads tokens: words and an end mark. A state of the automaton is the
+token read last. Each pair of tokens seen in training is an arc with its smoothed
+log-probability; where a state lacks an arc, its failure arc leads to the root,
+which holds all single tokens, at the price of the backoff weight. One pass over a
+text from left to right carries the state along and adds up log-probabilities. Steps
+that many texts of a block take are worked out once.
 
 Counts come from all training documents and may outgrow any machine. Documents
-are therefore dealt into blocks. A block lists the n-grams and words that it
-needs, shards of the vocabulary add up the lists of all blocks, and every block
-gets back the corpus-wide counts of what it asked for.
+are therefore dealt into blocks. A block lists the hashes of the words and pairs
+that it holds, shards of the hash range add up the lists of all blocks, and every
+block gets back the corpus-wide counts of what it asked for. A frequent word is one
+entry in each list, so it makes no shard larger than others.
 """
 
 from __future__ import annotations
 
-import math
 import re
-import zlib
-from collections import Counter, defaultdict
-from operator import add
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm.tables import WORD_PATTERN, id_bucket, kept_on_disk, lower_ascii, read_table
+from squall.llm.tables import WORD_PATTERN, id_bucket, lower_ascii, read_table
+from squall.llm.words import mixed
 
-ORDER = 5
-BLOCK_CHARS = 16_000_000
-# Shards of the vocabulary for each block of documents, up to a number that keeps the packed lists from getting tiny.
-MOST_SHARDS = 4096
+BLOCK_CHARS = 8_000_000
+# Shards of the hash range for each block of documents, up to a number that keeps the packed lists from getting tiny.
+MOST_SHARDS = 16_384
+# Weight of the root's probabilities beside a state's own counts, in tokens (a Dirichlet prior).
+PRIOR_TOKENS = 1000
 WORDS = re.compile(WORD_PATTERN)
 END = "\t"  # stands in no word
-# Kinds of characters there may be; each gets an equal share of what the model keeps for unseen ones.
-CODE_POINTS = 0x110000
-# Of what the model keeps for the failure arc of words, the share of unknown words; known ones share the rest by spelling.
-UNKNOWN_SHARE = 0.5
 
 
-def steps_of(words: list[str]) -> list[str]:
-    """The steps that a text takes: each word, and the end mark, behind the last character before it and a space."""
-    return list(map(add, [" ", *[word[-1] + " " for word in words]], [*words, END]))
+class Numbers(dict):
+    """Numbers tokens in the order in which they are first asked for."""
 
+    def __missing__(self, token: str) -> int:
+        number = self[token] = len(self)
+        return number
 
-def line_of(step: str) -> tuple[str, int]:
-    """What is spelled for a step, and where it begins: a word ends with a space."""
-    return step if step[-1] == END else step + " ", step.index(" ") + 1
 
+class BackoffAutomaton:
+    """Automaton over training counts; tokens and the states behind them go by number, and the end mark is 0.
 
-class Context(dict):
-    """State of the automaton: a character leads to (log10 probability, next state)."""
+    ``words`` are the counts by number, ``tokens`` their sum over the whole corpus and ``once`` the words that occur once
+    in it. All unknown words are one event, as likely as all words that occur once together, plus one. The probabilities
+    of what may follow a state add up to 1.
+    """
 
-    __slots__ = ("automaton", "text", "total", "kinds")
+    def __init__(self, words: np.ndarray, tokens: int, once: int):
+        self.words = words
+        self.root = np.where(words > 0, words, once + 1) / (tokens + once + 1)
+        self.failures = PRIOR_TOKENS / (words + PRIOR_TOKENS)
 
-    def __init__(self, automaton: "BackoffAutomaton", text: str):
-        self.automaton, self.text = automaton, text
-        self.total, self.kinds = automaton.followers.get(text, (0, 0))
+    def steps(self, pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Log10 probability of stepping from a state over a token, for pairs that training has ``seen`` so often.
 
-    def __missing__(self, char: str) -> tuple[float, "Context"]:
-        arc = self[char] = math.log10(self.probability(char)), self.automaton.state((self.text + char)[1 - ORDER:])
-        return arc
+        A pair that was seen is an arc. Any other takes the failure arc to the root and the token's arc there.
+        """
+        states, tokens = np.divmod(pairs, len(self.words))
+        return np.log10(seen / (self.words[states] + PRIOR_TOKENS) + self.failures[states] * self.root[tokens])
 
-    def probability(self, char: str) -> float:
-        """Witten-Bell smoothing: a context that many kinds of characters follow leaves more to its failure arc."""
-        failed = self.automaton.state(self.text[1:]).probability(char) if self.text else 1.0 / CODE_POINTS
-        if not self.total:
-            return failed
-        return (self.automaton.counts.get(self.text + char, 0) + self.kinds * failed) / (self.total + self.kinds)
 
+def numbered(texts: pd.Series) -> tuple[Numbers, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of all tokens, the texts as one row of them, each one's pair with the state before it, and the texts' lengths.
 
-class BackoffAutomaton:
-    """Automaton over ``counts`` of n-grams and ``followers`` of contexts, as (characters, kinds of characters)."""
-
-    def __init__(self, counts: dict[str, int], followers: dict[str, tuple[int, int]]):
-        self.counts, self.followers = counts, followers
-        self.states: dict[str, Context] = {}
-
-    def state(self, text: str) -> Context:
-        """The state of the longest end of ``text`` that is a known context."""
-        while text and not self.followers.get(text, (0, 0))[0]:
-            text = text[1:]
-        if text not in self.states:
-            self.states[text] = Context(self, text)
-        return self.states[text]
-
-    def spell(self, step: str) -> float:
-        """Log10 probability of a step's characters after what it carries."""
-        line, start = line_of(step)
-        total, state = 0.0, self.state(line[:start])
-        for char in line[start:]:
-            value, state = state[char]
-            total += value
-        return total
-
-
-class Steps(dict):
-    """Log10 probability of each step, worked out once.
-
-    ``known`` counts training words and end marks, ``tokens`` in all and ``kinds`` of them. All unknown words are one
-    event, so the probabilities of what may come next add up to 1 at most. Smoothing is Witten-Bell, as for characters.
+    A pair is state * number of tokens + token. A text begins in the state behind the end mark of the text before it.
     """
-
-    def __init__(self, automaton: BackoffAutomaton, known: dict[str, int], tokens: int, kinds: int):
-        self.automaton, self.known, self.tokens, self.kinds = automaton, known, tokens, max(kinds, 1)
-
-    def __missing__(self, step: str) -> float:
-        seen = self.known.get(step[step.index(" ") + 1:], 0)
-        failed = self.kinds * ((1 - UNKNOWN_SHARE) * 10 ** self.automaton.spell(step) if seen else UNKNOWN_SHARE)
-        value = self[step] = math.log10((seen + failed) / (self.tokens + self.kinds))
-        return value
+    numbers = Numbers({END: 0})
+    parts = []
+    for text in texts:
+        found = [*WORDS.findall(text), END]
+        parts.append(np.fromiter(map(numbers.__getitem__, found), dtype=np.int64, count=len(found)))
+    tokens = np.concatenate(parts)
+    pairs = tokens.copy()
+    pairs[1:] += tokens[:-1] * len(numbers)
+    return numbers, tokens, pairs, np.array([len(part) for part in parts])
 
 
-def gram_counts(steps: Counter) -> list[Counter]:
-    """Counts of the n-grams of each order from 1 to ``ORDER`` that end in the spelled part of the steps."""
-    orders = [Counter() for _ in range(ORDER + 1)]
-    for step, n in steps.items():
-        line, start = line_of(step)
-        for end in range(start + 1, len(line) + 1):
-            gram = line[max(0, end - ORDER):end]
-            orders[len(gram)][gram] += n
-    for order in range(ORDER, 1, -1):
-        for gram, n in orders[order].items():
-            orders[order - 1][gram[1:]] += n
-    return orders[1:]
+def hashes_of(numbers: Numbers, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words, by their number, and of ``pairs``: equal in all blocks."""
+    words = np.array([xxhash.xxh3_64_intdigest(word) for word in numbers], dtype=np.uint64)
+    states, follows = np.divmod(pairs, len(numbers))
+    return words, mixed(mixed(words[states]) + words[follows])
 
 
-def _pack(values: np.ndarray | list[str]) -> bytes:
-    return zstandard.compress("\n".join(values).encode() if isinstance(values, list) else values.tobytes(), 1)
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with all first bytes together, then all second ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _items(packed: bytes) -> list[str]:
-    return zstandard.decompress(packed).decode().split("\n")
+def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(8, -1).T.copy().view(dtype).ravel()
 
 
-def _numbers(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), dtype=np.int64)
+def by_shard(hashes: np.ndarray, counts: np.ndarray, shards: int) -> list[tuple[bytes, bytes]]:
+    """Hashes in rising order as steps from one to the next, and their counts, packed for each shard."""
+    order = np.argsort(hashes)
+    hashes, counts = hashes[order], counts[order].astype(np.int64)
+    cuts = np.searchsorted(hashes, np.array([(i << 64) // shards for i in range(1, shards)], dtype=np.uint64))
+    return [(pack(np.diff(part, prepend=np.uint64(0))), pack(n)) for part, n in zip(np.split(hashes, cuts), np.split(counts, cuts))]
 
 
-LISTS = "shard int, block int, items binary, counts binary"
+LISTS = "shard int, block int, words binary, word_counts binary, pairs binary, pair_counts binary"
 
 
 def list_needed(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """What the texts of one block need, with its counts in the documents learned from, packed by shard.
-
-    Words are listed as "w" + word, n-grams as "g" + text. All n-grams of one context go to one shard.
-    """
-    steps, words = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
-    for text, learned in zip(rows["text"], rows["learned"]):
-        steps[learned].update(steps_of(WORDS.findall(text)))
-    for learned, found in steps.items():
-        for step, n in found.items():
-            words[learned][step[step.index(" ") + 1:]] += n
-    lists: dict[int, tuple[list[str], list[int]]] = defaultdict(lambda: ([], []))
-
-    def put(kind: str, learned: Counter, others: Counter, shard_by: slice) -> None:
-        for item in learned.keys() | others.keys():
-            items, counts = lists[zlib.crc32((kind + item[shard_by]).encode()) % shards]
-            items.append(kind + item)
-            counts.append(learned.get(item, 0))
-
-    put("w", words[True], words[False], slice(None))
-    for learned, others in zip(gram_counts(steps[True]), gram_counts(steps[False])):
-        put("g", learned, others, slice(None, -1))
+    """What the texts of one block hold, with its counts in the documents learned from: one row for every shard."""
+    numbers, tokens, pairs, lengths = numbered(rows["text"])
+    learned = np.repeat(rows["learned"].to_numpy(dtype=bool), lengths)
+    kinds, at = np.unique(pairs, return_inverse=True)
+    words, pair_hashes = hashes_of(numbers, kinds)
+    listed = zip(by_shard(words, np.bincount(tokens[learned], minlength=len(numbers)), shards),
+                 by_shard(pair_hashes, np.bincount(at[learned], minlength=len(kinds)), shards))
     block = int(rows["block"].iloc[0])
-    return pd.DataFrame([(shard, block, _pack(items), _pack(np.array(counts, dtype=np.int64))) for shard, (items, counts) in lists.items()],
-                        columns=["shard", "block", "items", "counts"])
+    return pd.DataFrame([(shard, block, *of_words, *of_pairs) for shard, (of_words, of_pairs) in enumerate(listed)],
+                        columns=["shard", "block", "words", "word_counts", "pairs", "pair_counts"])
+
+
+def totals_of(lists: pd.Series, counts: pd.Series) -> tuple[np.ndarray, list[bytes]]:
+    """Sum for each hash over all lists, and each list's answer: the sums of its hashes."""
+    asked = [np.cumsum(unpack(packed, np.uint64), dtype=np.uint64) for packed in lists]
+    kinds, at = np.unique(np.concatenate(asked), return_inverse=True)
+    totals = np.bincount(at, weights=np.concatenate([unpack(packed) for packed in counts]), minlength=len(kinds)).astype(np.int64)
+    return totals, [pack(part) for part in np.split(totals[at], np.cumsum([len(x) for x in asked])[:-1])]
 
 
-ANSWERS = "shard int, block int, items binary, counts binary, totals binary, kinds binary, tokens long, known_words long"
+ANSWERS = "shard int, block int, word_counts binary, pair_counts binary, tokens long, kinds long, once long"
 
 
 def add_up(lists: pd.DataFrame) -> pd.DataFrame:
-    """Answers one shard's lists: counts over all blocks and, for n-grams, what follows their contexts in all.
+    """Answers one shard's lists with counts over all blocks.
 
-    ``tokens`` and ``known_words`` are the shard's training tokens and distinct ones, repeated on every answer.
+    Every answer repeats the shard's training tokens, its distinct ones, and those that occur once.
     """
-    counts: dict[str, int] = defaultdict(int)
-    asked = [_items(packed) for packed in lists["items"]]
-    for items, numbers in zip(asked, lists["counts"]):
-        for item, n in zip(items, _numbers(numbers).tolist()):
-            counts[item] += n
-    totals: dict[str, int] = defaultdict(int)
-    kinds: dict[str, int] = defaultdict(int)
-    tokens = known = 0
-    for item, n in counts.items():
-        if n and item[0] == "w":
-            tokens, known = tokens + n, known + 1
-        elif n:
-            totals[item[:-1]] += n
-            kinds[item[:-1]] += 1
-    rows = []
-    for shard, block, packed, items in zip(lists["shard"], lists["block"], lists["items"], asked):
-        answers = [[counts[x] for x in items], *([found.get(x[:-1], 0) if x[0] == "g" else 0 for x in items] for found in (totals, kinds))]
-        rows.append((shard, block, packed, *(_pack(np.array(a, dtype=np.int64)) for a in answers), tokens, known))
-    return pd.DataFrame(rows, columns=["shard", "block", "items", "counts", "totals", "kinds", "tokens", "known_words"])
+    words, word_answers = totals_of(lists["words"], lists["word_counts"])
+    _, pair_answers = totals_of(lists["pairs"], lists["pair_counts"])
+    return pd.DataFrame({"shard": lists["shard"], "block": lists["block"], "word_counts": word_answers, "pair_counts": pair_answers,
+                         "tokens": words.sum(), "kinds": np.count_nonzero(words), "once": np.count_nonzero(words == 1)})
+
+
+def in_order_of(hashes: np.ndarray, answers: pd.Series) -> np.ndarray:
+    """Counts of ``hashes`` from the answers of all shards in turn, which follow the hashes' rising order."""
+    counts = np.empty(len(hashes), dtype=np.int64)
+    counts[np.argsort(hashes)] = np.concatenate([unpack(packed) for packed in answers])
+    return counts
 
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def score_block(rows: pd.DataFrame, answers: pd.DataFrame, tokens: int, known_words: int) -> pd.DataFrame:
+def score_block(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """Scores the texts of one block with the counts that it has asked for."""
-    words, grams, followers = {}, {}, {}
-    for answer in answers.itertuples(index=False):
-        numbers = (_numbers(packed).tolist() for packed in (answer.counts, answer.totals, answer.kinds))
-        for item, n, total, kinds in zip(_items(answer.items), *numbers):
-            if item[0] == "w":
-                words[item[1:]] = n
-            else:
-                grams[item[1:]] = n
-                followers[item[1:-1]] = total, kinds
-    steps = Steps(BackoffAutomaton(grams, followers), words, tokens, known_words)
-    base = {word: math.log10((n + 1) / (tokens + known_words + 1)) for word, n in words.items()}
-    scores = []
-    for doc_id, text, learned in zip(rows["doc_id"], rows["text"], rows["learned"]):
-        found = [*WORDS.findall(text), END]
-        scores.append((doc_id, not learned, len(found), sum(words[w] > 0 for w in found), tokens, math.fsum(base[w] for w in found),
-                       math.fsum(map(steps.__getitem__, steps_of(found[:-1])))))
-    return pd.DataFrame(scores, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    answers = answers.sort_values("shard")
+    tokens, kinds, once = (int(answers[name].sum()) for name in ("tokens", "kinds", "once"))
+    numbers, read, pairs, lengths = numbered(rows["text"])
+    pairs, at = np.unique(pairs, return_inverse=True)
+    word_hashes, pair_hashes = hashes_of(numbers, pairs)
+    words = in_order_of(word_hashes, answers["word_counts"])
+    steps = BackoffAutomaton(words, tokens, once).steps(pairs, in_order_of(pair_hashes, answers["pair_counts"]))
+    base = np.log10((words + 1) / (tokens + kinds + 1))
+    starts = np.cumsum(lengths) - lengths
+    return pd.DataFrame({
+        "doc_id": rows["doc_id"], "held_out": ~rows["learned"].to_numpy(dtype=bool), "n_tokens": lengths,
+        "n_known": np.add.reduceat((words > 0)[read].astype(np.int64), starts), "train_tokens": tokens,
+        "base_score": np.add.reduceat(base[read], starts), "score": np.add.reduceat(steps[at], starts)})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -232,22 +177,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score). A-Z is lower-cased. Tokens are
     words and one end mark; ``n_known`` of them occur in the training texts, which hold ``train_tokens``. ``base_score`` is an
-    add-one unigram model of tokens, ``score`` the n-gram automaton. A null text is empty: its end mark is scored.
-    Repeated rows are scored alike and each counts in training.
+    add-one unigram model of tokens, ``score`` the backoff automaton. A null text is empty: its end mark is scored.
+    Repeated rows are scored alike and each counts in training. A row without ``held_out`` is learned from.
     """
     size = docs.agg(F.sum(F.length("text")).alias("chars")).first()["chars"] or 0
     blocks = 1 + size // BLOCK_CHARS
     shards = min(blocks, MOST_SHARDS)
-    texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id",
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), "doc_id",
                         lower_ascii(F.coalesce("text", F.lit(""))).alias("text"),
                         (~F.coalesce(held_out, F.lit(False))).alias("learned"))
     lists = texts.groupBy("block").applyInPandas(lambda rows: list_needed(rows, shards), LISTS)
-    answers = kept_on_disk(lists.groupBy("shard").applyInPandas(add_up, ANSWERS))
-    sums = answers.groupBy("shard").agg(F.max("tokens").alias("tokens"), F.max("known_words").alias("known")).agg(
-        F.sum("tokens").alias("tokens"), F.sum("known").alias("known")).first()
-    tokens, known = sums["tokens"] or 0, sums["known"] or 0
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        lambda rows, counts: score_block(rows, counts, tokens, known), SCORES)
+    answers = lists.groupBy("shard").applyInPandas(add_up, ANSWERS)
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score_block, SCORES)
 
 
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from squall.llm.language_model import ORDER, corpus_scores, score_texts
+from squall.llm.language_model import PRIOR_TOKENS, corpus_scores, score_texts
 from squall.llm.mixing import mix_sources
 from squall.llm.quality_classifier import quality_scores
 from squall.llm.quality_rules import apply_rules, words_in_repeated_windows
@@ -74,37 +74,23 @@ def test_classifiers_on_held_out_rows(spark, data_root):
         assert all(0 <= r.score <= 1 for r in rows)
 
 
-def test_model_probability_equals_direct_formula(documents):
-    texts = [sentence(i, 30) for i in range(12)] + ["new words zzyx"]
+def test_model_probability_equals_direct_formula(documents, monkeypatch):
+    monkeypatch.setattr("squall.llm.language_model.BLOCK_CHARS", 500)  # several blocks and shards
+    texts = [sentence(i, 30) for i in range(12)] + ["new words zzyx " + sentence(3, 1)]
     rows = {r.doc_id: r for r in score_texts(documents(texts), F.col("doc_id") >= 10).collect()}
-    grams = Counter()
-    for text in texts[:10]:
-        before = ""
-        for word in [*text.split(), "\t"]:
-            line, start = before + " " + word + " " * (word != "\t"), len(before) + 1
-            grams.update(line[max(0, i + 1 - order):i + 1] for i in range(start, len(line)) for order in range(1, min(ORDER, i + 1) + 1))
-            before = word[-1]
-
-    def spell(context, char):
-        shorter = spell(context[1:], char) if context else 1 / 0x110000
-        follow = {g: n for g, n in grams.items() if len(g) == len(context) + 1 and g[:-1] == context}
-        total = sum(follow.values())
-        return (follow.get(context + char, 0) + len(follow) * shorter) / (total + len(follow)) if total else shorter
-
-    words = Counter(w for t in texts[:10] for w in [*t.split(), "\t"])
-    tokens, kinds = sum(words.values()), len(words)
-    for doc in (0, 12):
-        total, base, line = 0.0, 0.0, " "
-        for word in [*texts[doc].split(), "\t"]:
-            spelled = 1.0
-            for char in word if word == "\t" else word + " ":
-                spelled *= spell(line[1 - ORDER:], char)
-                line += char
-            line = line[-2:]
-            total += math.log10(((words[word] + kinds * spelled / 2) if words[word] else kinds / 2) / (tokens + kinds))
-            base += math.log10((words[word] + 1) / (tokens + kinds + 1))
-        assert rows[doc].score == pytest.approx(total) and rows[doc].base_score == pytest.approx(base)
-    assert (rows[12].n_tokens, rows[12].n_known, rows[12].train_tokens, rows[12].held_out) == (4, 1, tokens, True)
+    read = [[*text.split(), "end mark"] for text in texts]
+    words = Counter(w for text in read[:10] for w in text)
+    pairs = Counter(pair for text in read[:10] for pair in zip(["end mark", *text], text))
+    tokens, once = sum(words.values()), sum(n == 1 for n in words.values())
+    for doc, text in enumerate(read):
+        score = base = 0.0
+        for before, word in zip(["end mark", *text], text):
+            alone = (words[word] or once + 1) / (tokens + once + 1)
+            score += math.log10((pairs[before, word] + PRIOR_TOKENS * alone) / (words[before] + PRIOR_TOKENS))
+            base += math.log10((words[word] + 1) / (tokens + len(words) + 1))
+        assert rows[doc].score == pytest.approx(score) and rows[doc].base_score == pytest.approx(base)
+        assert (rows[doc].n_tokens, rows[doc].n_known) == (len(text), sum(words[w] > 0 for w in text))
+        assert (rows[doc].train_tokens, rows[doc].held_out) == (tokens, doc >= 10)
 
 
 def test_model_beats_unigrams_on_held_out_text_and_takes_odd_rows(spark, data_root, documents):
