@@ -48,7 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str] | N
     """Smallest node id of each node's component.
 
     ``nodes``: (keys..., u); ``edges``: (keys..., u, v), either direction.
-    Returns (keys..., u, component).
+    Returns (keys..., u, component). Raises if ``max_rounds`` do not complete them.
     """
     keys = keys or []
     spark = nodes.sparkSession
@@ -65,6 +65,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str] | N
         if current == previous:
             break
         previous = current
+    else:
+        raise RuntimeError(f"components are not complete after {max_rounds} rounds")
     label = e.groupBy(*keys, "u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
     return (nodes.select(*keys, "u").distinct().join(label, [*keys, "u"], "left")
             .select(*keys, "u", F.coalesce(F.col("component"), F.col("u")).alias("component")))

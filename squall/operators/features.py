@@ -199,10 +199,10 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, id_col: str = "row_id")
         ys = cls.select(F.col("id").alias("rid"), F.col("v").alias("y"))
         synth = with_nb.join(xs, "id").join(ys, "rid").select(
             "id", "j", F.zip_with("x", "y", lambda a, b: a + F.col("u") * (b - a)).alias("features"))
-        # Synthetic ids are negative, derived from the seed row and draw number: unique, no global order.
-        stride = per_row + 1
+        # Synthetic ids are negative, made from the seed row, draw number and label: unique, no global order.
+        stride, labels = per_row + 1, max(counts) + 1
         synth = synth.select(
-            (-(F.col("id") * stride + F.col("j") + 1)).cast("long").alias(id_col),
+            (-((F.col("id") * stride + F.col("j")) * labels + c + 1)).cast("long").alias(id_col),
             F.lit(c).alias("label"), "features", F.lit(True).alias("synthetic"), F.col("id").alias("seed_id"))
         out = out.unionByName(synth)
     return out

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 # Settings a job wants on any cluster: adaptive execution re-plans joins and
 # splits skewed partitions at run time; ANSI stays on (the platform default).
@@ -79,3 +82,20 @@ def output_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the output root for one run's table."""
     return f"{output_root(spark)}/tmp/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether storage holds ``path``. A storage fault raises, so it is never taken for missing data."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def run_jobs(spark: SparkSession, run: Callable, items: Iterable, workers: int) -> list:
+    """``run`` of each item, in order, as concurrent Spark jobs.
+
+    Every job is wrapped by itself: it gets its own copy of the session's local properties, which
+    Spark changes while a query runs.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        waiting = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        return [job.result() for job in waiting]

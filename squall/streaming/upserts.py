@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from squall.functions.damage import parse_damage
 from squall.functions.labels import title_case
 from squall.sources.landed import DETAIL_SCHEMA, FIRST_YEAR, LAST_YEAR, table_path
-from squall.session import output_root
+from squall.session import output_root, path_exists
 
 # Columns of the maintained event table (also what the state store keeps).
 CURRENT_COLUMNS = ["EVENT_ID", "EPISODE_ID", "EVENT_TYPE", "STATE", "BEGIN_DATE_TIME", "DAMAGE_PROPERTY",
@@ -92,10 +92,9 @@ def table_before(spark: SparkSession, base: str, batch_id: int | None = None,
     are grouped, so a micro-batch only aggregates the history of the events
     it touches.
     """
-    try:
-        written = spark.read.parquet(f"{base}/rows")
-    except Exception:
+    if not path_exists(spark, f"{base}/rows"):
         return None
+    written = spark.read.parquet(f"{base}/rows")
     if batch_id is not None:
         written = written.filter(F.col("batch") < batch_id)
     if events is not None:
@@ -137,10 +136,9 @@ def current_table(spark: SparkSession, base: str) -> DataFrame:
 
 def type_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-type count, total damage and damaging count over the current rows."""
-    try:
-        parts = spark.read.parquet(f"{base}/totals")
-    except Exception:
+    if not path_exists(spark, f"{base}/totals"):
         return spark.createDataFrame([], "EVENT_TYPE string, count bigint, total_damage double, positive bigint")
+    parts = spark.read.parquet(f"{base}/totals")
     out = parts.groupBy("EVENT_TYPE").agg(F.sum("count").cast("long").alias("count"),
                                           F.sum("total_damage").alias("total_damage"),
                                           F.sum("positive").cast("long").alias("positive"))
