@@ -16,11 +16,11 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm.tables import read_table
+from squall.llm.tables import as_arrow, few_at_once, read_table
 from squall.llm.words import SHINGLE_WORDS, mixed, shingles, word_hashes
 
 SIMILARITY = 0.8
@@ -146,6 +146,8 @@ class ItemIndex:
 
 
 LEAKS = "doc_id long, item_id long, first_word int, words int, similarity double"
+LEAKS_IN_ARROW = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "first_word": pa.int32(), "words": pa.int32(),
+                            "similarity": pa.float64()})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
@@ -162,7 +164,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
         shared = spark.sparkContext.broadcast([(r.item_id, word_hashes(r.text)) for r in rows])
-        found.append(docs.select("doc_id", "text").mapInPandas(_search(shared, similarity, radius), LEAKS))
+        found.append(docs.select("doc_id", "text").mapInArrow(_search(shared, similarity, radius), LEAKS))
     result = found[0]
     for more in found[1:]:
         result = result.unionByName(more)
@@ -170,12 +172,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
 
 def _search(shared, similarity: float, radius: int):
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(shared.value, radius)
-        for batch in batches:
-            rows = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"])
+        for some in few_at_once(batches):
+            rows = [(doc_id, *match) for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist())
                     for match in index.matches(word_hashes(text), similarity)]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "words", "similarity"])
+            yield as_arrow(rows, LEAKS_IN_ARROW)
 
     return search
 

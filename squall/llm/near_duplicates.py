@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm.tables import kept_on_disk, read_table
+from squall.llm.tables import few_at_once, kept_on_disk, read_table
 from squall.llm.words import mixed, shingles, word_hashes
 from squall.operators.components import connected_components
 
@@ -61,10 +62,10 @@ def band_hashes(found: np.ndarray, rows: int, bands: int) -> np.ndarray:
 def signatures(docs: DataFrame, rows: int, bands: int) -> DataFrame:
     """(doc_id, set_key, bands): documents with equal shingle sets have equal keys; without words both are null."""
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in few_at_once(batches):
             keys, signed = [], []
-            for text in batch["text"]:
+            for text in some["text"].to_pylist():
                 found = shingle_set(text)
                 if len(found):
                     # Two independent sums over the set, and its size, name it.
@@ -73,9 +74,10 @@ def signatures(docs: DataFrame, rows: int, bands: int) -> DataFrame:
                 else:
                     keys.append(None)
                     signed.append(None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "set_key": keys, "bands": signed})
+            yield pa.record_batch({"doc_id": some["doc_id"].cast(pa.int64()), "set_key": pa.array(keys, pa.string()),
+                                   "bands": pa.array(signed, pa.list_(pa.int64()))})
 
-    return docs.mapInPandas(sign, "doc_id long, set_key string, bands array<long>")
+    return docs.mapInArrow(sign, "doc_id long, set_key string, bands array<long>")
 
 
 def compare_blocks(left: list[np.ndarray], right: list[np.ndarray] | None, similarity: float) -> np.ndarray:
@@ -190,13 +192,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 def _with_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``members`` with the shingle set of their representative's text."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["shingles"] = [shingle_set(text).view(np.int64) for text in batch.pop("text")]
-            yield batch
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in few_at_once(batches):
+            found = [shingle_set(text).view(np.int64) for text in some["text"].to_pylist()]
+            yield pa.record_batch([*some.columns[:-1], pa.array(found, pa.list_(pa.int64()))],
+                                  names=[*some.schema.names[:-1], "shingles"])
 
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(members, "rep").dropDuplicates(["rep"])
-    return texts.select("cluster", "blocks", "block", "rep", "copies", "text").mapInPandas(
+    return texts.select("cluster", "blocks", "block", "rep", "copies", "text").mapInArrow(
         cut, "cluster long, blocks int, block int, rep long, copies long, shingles array<long>")
 
 

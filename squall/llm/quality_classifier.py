@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +48,13 @@ def blocks_of(text: str) -> list[bytes]:
     return [text[i:i + BLOCK_CHARS].encode("utf-8", "replace") for i in range(0, len(text), BLOCK_CHARS)]
 
 
-def size_differences(texts: pd.Series, good: bytes, bad: bytes) -> np.ndarray:
+def size_differences(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
     """(size with the bad dictionary - size with the good one) / plain size, for each text; 0 if empty."""
     sizes = []
     packers = [zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, write_dict_id=False,
                                         dict_data=zstandard.ZstdCompressionDict(d)) for d in (good, bad)]
-    for text in texts:
-        blocks = blocks_of(text or "")
+    for text in texts:  # one at a time as a Python string
+        blocks = blocks_of(text.as_py() or "")
         sizes.append([*(sum(len(p.compress(b)) for b in blocks) for p in packers), sum(map(len, blocks))])
     with_good, with_bad, plain = np.array(sizes, dtype=float).reshape(-1, 3).T
     return (with_bad - with_good) / np.maximum(plain, 1.0)
@@ -92,7 +93,7 @@ def fit_quality(sample: DataFrame) -> QualityModel:
     """Fits on (doc_id, text, label): half of the rows build the dictionaries, the other half calibrates."""
     sample = kept_on_disk(sample)
     good, bad = build_dictionaries(sample.where(part_of(2) == 0))
-    difference = F.pandas_udf(lambda texts: pd.Series(size_differences(texts, good, bad)), "double")
+    difference = F.arrow_udf(lambda texts: pa.array(size_differences(texts, good, bad)), "double")
     scored = sample.where(part_of(2) == 1).select("label", difference("text").alias("raw"))
     return QualityModel(good, bad, *isotonic_curve(scored))
 
@@ -100,7 +101,7 @@ def fit_quality(sample: DataFrame) -> QualityModel:
 def quality_of(text: Column, model: QualityModel) -> Column:
     """Probability that a text is of good quality. Null and empty texts score as one that both dictionaries fit alike."""
     good, bad, corners, values = model
-    return F.pandas_udf(lambda texts: pd.Series(np.interp(size_differences(texts, good, bad), corners, values)), "double")(text)
+    return F.arrow_udf(lambda texts: pa.array(np.interp(size_differences(texts, good, bad), corners, values)), "double")(text)
 
 
 def fitted_on(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:

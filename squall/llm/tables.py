@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.session import checkpoint_dir_of
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# So many texts of a batch are held as Python objects, with what is found in them, before it goes to Spark.
+TEXTS_AT_ONCE = 200
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,3 +37,21 @@ def kept_on_disk(df: DataFrame) -> DataFrame:
     if checkpoint_dir_of(df.sparkSession) is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return df.checkpoint(eager=True)
+
+
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, ``TEXTS_AT_ONCE`` at a time, so that memory does not follow the size of a batch.
+
+    A Python worker lives on after its task, so memory that a batch took is given back to the machine.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
+def as_arrow(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows as an Arrow batch, with the schema's types for an empty one too."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.record_batch([pa.array(list(values), field.type) for values, field in zip(columns, schema)], schema=schema)

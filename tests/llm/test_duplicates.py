@@ -85,6 +85,14 @@ def test_shared_passages_are_found_and_cut(documents):
     assert cut_passages(docs, repeated_passages(docs)).columns == docs.columns
 
 
+def test_rows_without_an_id_or_text_are_kept_and_match_nothing(spark):
+    passage = sentence(500, 70)
+    rows = [(1, passage), (None, passage), (None, None), (2, None), (3, f"{sentence(1, 80)} {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.of_doc_id) for r in repeated_passages(docs).collect()} == {(3, 1)}
+    assert cut_passages(docs, repeated_passages(docs)).count() == 5
+
+
 def test_chains_score_as_in_quadratic_search():
     draw = np.random.default_rng(5)
     for _ in range(30):
