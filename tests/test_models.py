@@ -257,3 +257,12 @@ def test_network_probabilities_and_reload(spark):
     again = cl.TierModel.load(spark, path).predict(data.repartition(3)).orderBy("id").collect()
     for a, b in zip(again, pred):
         assert a["prediction"] == b["prediction"] and np.allclose(a["probability"], b["probability"])
+
+
+def test_boosting_grows_a_tree_for_every_round(spark):
+    rows = spark.createDataFrame([(i, i % 2, [float(i % 2), float(i % 7)]) for i in range(60)],
+                                 "id long, label int, features array<double>")
+    model = cl.fit("xgboost", {"rounds": 20, "max_depth": 2, "rate": 0.1, "subsample": 1.0, "colsample": 1.0,
+                               "min_child": 1}, rows)
+    assert [model.parts[f"class_{c}"].stages[-1].getNumTrees for c in (0, 1)] == [20, 20]
+    assert model.predict(rows).where("label <> prediction").count() == 0
