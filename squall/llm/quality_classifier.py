@@ -76,7 +76,9 @@ def build_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
             if found:
                 yield pd.DataFrame({"label": [label], "dictionary": [dictionary_from(found)]})
 
-    share = sample.select("label", "text").repartition(2, "label").mapInPandas(train, "label int, dictionary binary")
+    # Sorted, so that every run builds the same dictionaries.
+    share = (sample.select("doc_id", "label", "text").repartition(2, "label").sortWithinPartitions("doc_id", "text")
+             .mapInPandas(train, "label int, dictionary binary"))
     built = {r.label: bytes(r.dictionary) for r in share.collect()}
     return built.get(1, b""), built.get(0, b"")
 
