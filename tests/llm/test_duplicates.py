@@ -85,6 +85,15 @@ def test_shared_passages_are_found_and_cut(documents):
     assert cut_passages(docs, repeated_passages(docs)).columns == docs.columns
 
 
+def test_several_passages_in_the_same_order_are_found_whole(documents):
+    passages = [sentence(600 + i, 50 + i) for i in range(7)]
+    texts = [" ".join(f"{sentence(100 * doc + i, 60 + 9 * i)} {passage}" for i, passage in enumerate(passages)) for doc in (1, 2)]
+    docs = documents(texts)
+    found = sorted((r.first_word, r.words, r.alike) for r in repeated_passages(docs).collect())
+    firsts = [sum(60 + 9 * j for j in range(i + 1)) + sum(50 + j for j in range(i)) for i in range(7)]
+    assert found == [(first, 50 + i, 1.0) for i, first in enumerate(firsts)]
+
+
 def test_rows_without_an_id_or_text_are_kept_and_match_nothing(spark):
     passage = sentence(500, 70)
     rows = [(1, passage), (None, passage), (None, None), (2, None), (3, f"{sentence(1, 80)} {passage}")]
