@@ -7,7 +7,7 @@ import pytest
 
 from squall.llm.decontamination import ItemIndex, find_leaks
 from squall.llm.near_duplicates import band_count, near_duplicates
-from squall.llm.substring_dedup import chains, cut_passages, repeated_passages, without_words
+from squall.llm.substring_dedup import SEED_WORDS, chains, cut_passages, repeated_passages, without_words
 from squall.llm.words import word_hashes
 
 from invented_texts import ODD_TEXTS, sentence
@@ -94,6 +94,34 @@ def test_several_passages_in_the_same_order_are_found_whole(documents):
     assert found == [(first, 50 + i, 1.0) for i, first in enumerate(firsts)]
 
 
+def alike_passage(a, b):
+    """Whether two texts hold a passage of 50 words, 80 % of them equal, in which three equal words make up for a changed one."""
+    a, b = np.array(a.split()), np.array(b.split())
+    for shift in range(50 - len(b), len(a) - 49):
+        same = a[max(0, shift):len(b) + shift] == b[max(0, -shift):len(a) - shift]
+        gain = np.cumsum(np.append(0, np.where(same, 1, -3)))
+        _, first, end = max((gain[end] - gain[first], first, end) for end in range(len(gain)) for first in [int(gain[:end + 1].argmin())])
+        if end - first >= 50 and same[first:end].mean() >= 0.8:
+            return True
+    return False
+
+
+@pytest.mark.parametrize("evenly", [True, False])
+def test_passages_with_changed_words_are_found_as_by_brute_force(documents, evenly):
+    texts, pairs = [], []
+    for seed, (words, percent) in enumerate([(words, percent) for words in (55, 70, 100) for percent in (5, 10, 15, 20)] * 4):
+        passage = sentence(2000 + seed, words).split()
+        count = words * percent // 100
+        places = [(2 * i + 1) * words // (2 * count) for i in range(count)] if evenly else random.Random(seed).sample(range(words), count)
+        fuzzy = [f"new{i}" if i in places else word for i, word in enumerate(passage)]
+        texts += [f"{sentence(3000 + seed, 40)} {' '.join(passage)} {sentence(4000 + seed, 40)}",
+                  f"{sentence(5000 + seed, 30)} {' '.join(fuzzy)} {sentence(6000 + seed, 30)}"]
+        pairs.append((2 * seed + 1, 2 * seed))
+    want = {(later, of) for later, of in pairs if alike_passage(texts[later], texts[of])}
+    found = {(r.doc_id, r.of_doc_id) for r in repeated_passages(documents(texts)).collect()}
+    assert want <= found <= set(pairs) and len(want) >= 0.8 * len(pairs)
+
+
 def test_rows_without_an_id_or_text_are_kept_and_match_nothing(spark):
     passage = sentence(500, 70)
     rows = [(1, passage), (None, passage), (None, None), (2, None), (3, f"{sentence(1, 80)} {passage}")]
@@ -109,11 +137,11 @@ def test_chains_score_as_in_quadratic_search():
         best = []
         for i in np.lexsort((-there, here)):
             before = [s - 0.1 * (here[i] - here[j] + there[i] - there[j]) for j, s in best if here[j] < here[i] and there[j] < there[i]]
-            best.append((i, 6 + max([0.0, *before])))
+            best.append((i, SEED_WORDS + max([0.0, *before])))
         chain = chains(here, there)[0]
         steps = list(zip(chain, chain[1:]))
         assert all(here[a] < here[b] and there[a] < there[b] for a, b in steps)
-        value = 6 * len(chain) - sum(0.1 * (here[b] - here[a] + there[b] - there[a]) for a, b in steps)
+        value = SEED_WORDS * len(chain) - sum(0.1 * (here[b] - here[a] + there[b] - there[a]) for a, b in steps)
         assert value == pytest.approx(max(s for _, s in best))
 
 
