@@ -1,14 +1,14 @@
 """Language-model scoring with a weighted backoff automaton.
 
-The model reads tokens: words and an end mark. A state of the automaton is the
-token read last. Each pair of tokens seen in training is an arc with its smoothed
-log-probability; where a state lacks an arc, its failure arc leads to the root,
-which holds all single tokens, at the price of the backoff weight. One pass over a
-text from left to right carries the state along and adds up log-probabilities. Steps
-that many texts of a block take are worked out once.
+The model reads tokens: words and an end mark. A state of the automaton is the pair
+of tokens read last. Each triple of tokens seen in training is an arc with its smoothed
+log-probability; where a state lacks an arc, its failure arc leads to the state of the
+last token alone, whose arcs are pairs, and from there to the root, which holds all
+single tokens. Each failure arc has its backoff weight. One pass over a text from left
+to right carries the state along and adds up log-probabilities.
 
 Counts come from all training documents and may outgrow any machine. Documents
-are therefore dealt into blocks. A block lists the hashes of the words and pairs
+are therefore dealt into blocks. A block lists the hashes of the words, pairs and triples
 that it holds, shards of the hash range add up the lists of all blocks, and every
 block gets back the corpus-wide counts of what it asked for. A frequent word is one
 entry in each list, so it makes no shard larger than others.
@@ -33,6 +33,8 @@ BLOCK_CHARS = 8_000_000
 MOST_SHARDS = 16_384
 # Weight of the root's probabilities beside a state's own counts, in tokens (a Dirichlet prior).
 PRIOR_TOKENS = 1000
+# Weight of the pairs' probabilities beside the counts behind two tokens.
+PRIOR_PAIRS = 10
 WORDS = re.compile(WORD_PATTERN)
 END = "\t"  # stands in no word
 
@@ -46,25 +48,25 @@ class Numbers(dict):
 
 
 class BackoffAutomaton:
-    """Automaton over training counts; tokens and the states behind them go by number, and the end mark is 0.
+    """Automaton over training counts; tokens go by number, and the end mark is 0.
 
     ``words`` are the counts by number, ``tokens`` their sum over the whole corpus and ``once`` the words that occur once
-    in it. All unknown words are one event, as likely as all words that occur once together, plus one. The probabilities
-    of what may follow a state add up to 1.
+    in it. All unknown words are one event, as likely as all words that occur once together, plus one. ``seen`` are the
+    counts of ``pairs``, which go by their place there. The probabilities of what may follow a state add up to 1.
     """
 
-    def __init__(self, words: np.ndarray, tokens: int, once: int):
-        self.words = words
-        self.root = np.where(words > 0, words, once + 1) / (tokens + once + 1)
-        self.failures = PRIOR_TOKENS / (words + PRIOR_TOKENS)
+    def __init__(self, words: np.ndarray, tokens: int, once: int, pairs: np.ndarray, seen: np.ndarray):
+        root = np.where(words > 0, words, once + 1) / (tokens + once + 1)
+        states, follows = np.divmod(pairs, len(words))
+        self.seen = seen
+        self.after_one = (seen + PRIOR_TOKENS * root[follows]) / (words[states] + PRIOR_TOKENS)
 
-    def steps(self, pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """Log10 probability of stepping from a state over a token, for pairs that training has ``seen`` so often.
+    def after_two(self, states: np.ndarray, pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Probability of the last token of ``pairs`` behind the pairs ``states``, for triples that training has ``seen`` so often.
 
-        A pair that was seen is an arc. Any other takes the failure arc to the root and the token's arc there.
+        A triple that was seen is an arc. Any other takes the failure arc to the state of one token.
         """
-        states, tokens = np.divmod(pairs, len(self.words))
-        return np.log10(seen / (self.words[states] + PRIOR_TOKENS) + self.failures[states] * self.root[tokens])
+        return (seen + PRIOR_PAIRS * self.after_one[pairs]) / (self.seen[states] + PRIOR_PAIRS)
 
 
 def numbered(texts: pd.Series) -> tuple[Numbers, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,11 +85,24 @@ def numbered(texts: pd.Series) -> tuple[Numbers, np.ndarray, np.ndarray, np.ndar
     return numbers, tokens, pairs, np.array([len(part) for part in parts])
 
 
-def hashes_of(numbers: Numbers, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words, by their number, and of ``pairs``: equal in all blocks."""
+def tripled(tokens: np.ndarray, at: np.ndarray, lengths: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all tokens but the first of each text, and the triples that end there.
+
+    ``at`` numbers the pair that ends at each place. A triple is the number of the pair before * ``count`` of tokens + token.
+    """
+    inner = np.ones(len(tokens), dtype=bool)
+    inner[np.cumsum(lengths) - lengths] = False
+    places = np.flatnonzero(inner)
+    return places, at[places - 1] * count + tokens[places]
+
+
+def hashes_of(numbers: Numbers, pairs: np.ndarray, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of the words, by their number, of ``pairs`` and of ``triples``: equal in all blocks."""
     words = np.array([xxhash.xxh3_64_intdigest(word) for word in numbers], dtype=np.uint64)
     states, follows = np.divmod(pairs, len(numbers))
-    return words, mixed(mixed(words[states]) + words[follows])
+    of_pairs = mixed(mixed(words[states]) + words[follows])
+    states, follows = np.divmod(triples, len(numbers))
+    return words, of_pairs, mixed(of_pairs[states] + words[follows])
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -107,7 +122,7 @@ def by_shard(hashes: np.ndarray, counts: np.ndarray, shards: int) -> list[tuple[
     return [(pack(np.diff(part, prepend=np.uint64(0))), pack(n)) for part, n in zip(np.split(hashes, cuts), np.split(counts, cuts))]
 
 
-LISTS = "shard int, block int, words binary, word_counts binary, pairs binary, pair_counts binary"
+LISTS = "shard int, block int, words binary, word_counts binary, pairs binary, pair_counts binary, triples binary, triple_counts binary"
 
 
 def list_needed(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
@@ -115,12 +130,15 @@ def list_needed(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
     numbers, tokens, pairs, lengths = numbered(rows["text"])
     learned = np.repeat(rows["learned"].to_numpy(dtype=bool), lengths)
     kinds, at = np.unique(pairs, return_inverse=True)
-    words, pair_hashes = hashes_of(numbers, kinds)
+    places, triples = tripled(tokens, at, lengths, len(numbers))
+    triple_kinds, triple_at = np.unique(triples, return_inverse=True)
+    words, pair_hashes, triple_hashes = hashes_of(numbers, kinds, triple_kinds)
     listed = zip(by_shard(words, np.bincount(tokens[learned], minlength=len(numbers)), shards),
-                 by_shard(pair_hashes, np.bincount(at[learned], minlength=len(kinds)), shards))
+                 by_shard(pair_hashes, np.bincount(at[learned], minlength=len(kinds)), shards),
+                 by_shard(triple_hashes, np.bincount(triple_at[learned[places]], minlength=len(triple_kinds)), shards))
     block = int(rows["block"].iloc[0])
-    return pd.DataFrame([(shard, block, *of_words, *of_pairs) for shard, (of_words, of_pairs) in enumerate(listed)],
-                        columns=["shard", "block", "words", "word_counts", "pairs", "pair_counts"])
+    return pd.DataFrame([(shard, block, *of_words, *of_pairs, *of_triples) for shard, (of_words, of_pairs, of_triples) in enumerate(listed)],
+                        columns=["shard", "block", "words", "word_counts", "pairs", "pair_counts", "triples", "triple_counts"])
 
 
 def totals_of(lists: pd.Series, counts: pd.Series) -> tuple[np.ndarray, list[bytes]]:
@@ -131,7 +149,7 @@ def totals_of(lists: pd.Series, counts: pd.Series) -> tuple[np.ndarray, list[byt
     return totals, [pack(part) for part in np.split(totals[at], np.cumsum([len(x) for x in asked])[:-1])]
 
 
-ANSWERS = "shard int, block int, word_counts binary, pair_counts binary, tokens long, kinds long, once long"
+ANSWERS = "shard int, block int, word_counts binary, pair_counts binary, triple_counts binary, tokens long, kinds long, once long"
 
 
 def add_up(lists: pd.DataFrame) -> pd.DataFrame:
@@ -141,7 +159,9 @@ def add_up(lists: pd.DataFrame) -> pd.DataFrame:
     """
     words, word_answers = totals_of(lists["words"], lists["word_counts"])
     _, pair_answers = totals_of(lists["pairs"], lists["pair_counts"])
+    _, triple_answers = totals_of(lists["triples"], lists["triple_counts"])
     return pd.DataFrame({"shard": lists["shard"], "block": lists["block"], "word_counts": word_answers, "pair_counts": pair_answers,
+                         "triple_counts": triple_answers,
                          "tokens": words.sum(), "kinds": np.count_nonzero(words), "once": np.count_nonzero(words == 1)})
 
 
@@ -161,15 +181,19 @@ def score_block(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     tokens, kinds, once = (int(answers[name].sum()) for name in ("tokens", "kinds", "once"))
     numbers, read, pairs, lengths = numbered(rows["text"])
     pairs, at = np.unique(pairs, return_inverse=True)
-    word_hashes, pair_hashes = hashes_of(numbers, pairs)
+    places, triples = tripled(read, at, lengths, len(numbers))
+    triples, triple_at = np.unique(triples, return_inverse=True)
+    word_hashes, pair_hashes, triple_hashes = hashes_of(numbers, pairs, triples)
     words = in_order_of(word_hashes, answers["word_counts"])
-    steps = BackoffAutomaton(words, tokens, once).steps(pairs, in_order_of(pair_hashes, answers["pair_counts"]))
+    automaton = BackoffAutomaton(words, tokens, once, pairs, in_order_of(pair_hashes, answers["pair_counts"]))
+    steps = automaton.after_one[at]  # a text begins in the state of the end mark alone
+    steps[places] = automaton.after_two(at[places - 1], at[places], in_order_of(triple_hashes, answers["triple_counts"])[triple_at])
     base = np.log10((words + 1) / (tokens + kinds + 1))
     starts = np.cumsum(lengths) - lengths
     return pd.DataFrame({
         "doc_id": rows["doc_id"], "held_out": ~rows["learned"].to_numpy(dtype=bool), "n_tokens": lengths,
         "n_known": np.add.reduceat((words > 0)[read].astype(np.int64), starts), "train_tokens": tokens,
-        "base_score": np.add.reduceat(base[read], starts), "score": np.add.reduceat(steps[at], starts)})
+        "base_score": np.add.reduceat(base[read], starts), "score": np.add.reduceat(np.log10(steps), starts)})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:

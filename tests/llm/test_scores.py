@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from squall.llm.language_model import PRIOR_TOKENS, corpus_scores, score_texts
+from squall.llm.language_model import PRIOR_PAIRS, PRIOR_TOKENS, corpus_scores, score_texts
 from squall.llm.mixing import mix_sources
 from squall.llm.quality_classifier import quality_scores
 from squall.llm.quality_rules import apply_rules, words_in_repeated_windows
@@ -81,12 +81,16 @@ def test_model_probability_equals_direct_formula(documents, monkeypatch):
     read = [[*text.split(), "end mark"] for text in texts]
     words = Counter(w for text in read[:10] for w in text)
     pairs = Counter(pair for text in read[:10] for pair in zip(["end mark", *text], text))
+    triples = Counter(triple for text in read[:10] for triple in zip(["end mark", *text], text, text[1:]))
     tokens, once = sum(words.values()), sum(n == 1 for n in words.values())
     for doc, text in enumerate(read):
         score = base = 0.0
-        for before, word in zip(["end mark", *text], text):
+        for first, before, word in zip([None, "end mark", *text], ["end mark", *text], text):
             alone = (words[word] or once + 1) / (tokens + once + 1)
-            score += math.log10((pairs[before, word] + PRIOR_TOKENS * alone) / (words[before] + PRIOR_TOKENS))
+            step = (pairs[before, word] + PRIOR_TOKENS * alone) / (words[before] + PRIOR_TOKENS)
+            if first is not None:
+                step = (triples[first, before, word] + PRIOR_PAIRS * step) / (pairs[first, before] + PRIOR_PAIRS)
+            score += math.log10(step)
             base += math.log10((words[word] + 1) / (tokens + len(words) + 1))
         assert rows[doc].score == pytest.approx(score) and rows[doc].base_score == pytest.approx(base)
         assert (rows[doc].n_tokens, rows[doc].n_known) == (len(text), sum(words[w] > 0 for w in text))
