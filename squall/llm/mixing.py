@@ -63,11 +63,11 @@ def _rank(odds: Column, seed: int) -> Column:
 
 def mixing_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: float = MOST_COPIES,
                 seed: int = SEED) -> DataFrame:
-    """What each source gives: (source, source_size, target, copies, odds, cut, closing_id).
+    """What each source gives: (source, source_size, target, copies, odds, cut, closes, closing_id).
 
-    Every document is taken ``copies`` times, and once more if its rank is at most ``cut`` or its id is
-    ``closing_id``: the one document beyond the cut whose size best fills the words still missing, if it
-    brings the source nearer its target. ``documents`` needs (doc_id, source, size).
+    Every document is taken ``copies`` times. It is drawn once more if it fits into the missing words and its
+    rank is at most ``cut``. If a document that is not drawn, of any size, brings the source nearer its target,
+    ``closes`` is true and the best such document is ``closing_id``. ``documents`` needs (doc_id, source, size).
     """
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -75,10 +75,11 @@ def mixing_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_c
                .withColumn("odds", F.greatest(rate - F.col("copies"), F.lit(0.0)))
                .withColumn("missing", F.col("odds") * F.col("source_size")))
     targets = broadcast_if_small(targets.withColumnRenamed("source", "of"))
-    ranked = (documents.join(targets, F.col("source").eqNullSafe(F.col("of"))).where("size <= missing")  # a larger one cannot fit
+    ranked = (documents.join(targets, F.col("source").eqNullSafe(F.col("of")))
               .select("of", "missing", "doc_id", "size", _rank(F.col("odds"), seed).alias("rank"))
               .withColumn("bin", F.floor(F.col("rank") * RANK_BINS)))
-    bins = (ranked.groupBy("of", "missing", "bin").agg(F.sum("size").alias("words"), F.max("rank").alias("rank"))
+    fitting = ranked.where("size <= missing")
+    bins = (fitting.groupBy("of", "missing", "bin").agg(F.sum("size").alias("words"), F.max("rank").alias("rank"))
             .withColumn("words", F.sum("words").over(Window.partitionBy("of").orderBy("bin"))))
     full = F.when(F.col("words") <= F.col("missing"), F.struct("words", "rank"))
     split = broadcast_if_small(
@@ -86,7 +87,7 @@ def mixing_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_c
         .agg(F.min(F.when(full.isNull(), F.col("bin"))).alias("split_bin"), F.max(full).alias("full"))
         .select("split_of", "split_bin", F.coalesce("full.words", F.lit(0)).alias("full_words"),
                 F.coalesce("full.rank", F.lit(-1.0)).alias("full_rank")))
-    inside = (ranked.join(split, F.col("of").eqNullSafe(F.col("split_of")) & (F.col("bin") == F.col("split_bin")))
+    inside = (fitting.join(split, F.col("of").eqNullSafe(F.col("split_of")) & (F.col("bin") == F.col("split_bin")))
               .withColumn("words", F.col("full_words") + F.sum("size").over(Window.partitionBy("of").orderBy("rank")))
               .where("words <= missing").groupBy(F.col("of").alias("inside_of"))
               .agg(F.max("rank").alias("last_rank"), F.max("words").alias("last_words")))
@@ -94,13 +95,16 @@ def mixing_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most_c
         split.join(inside, F.col("split_of").eqNullSafe(F.col("inside_of")), "left")
         .select(F.col("split_of").alias("cut_of"), F.coalesce("last_rank", "full_rank").alias("cut"),
                 F.coalesce("last_words", "full_words").alias("given")))
-    still = F.col("missing") - F.col("given")
-    closing = (ranked.join(cuts, F.col("of").eqNullSafe(F.col("cut_of"))).where("rank > cut")
-               .withColumn("gap", F.abs(still - F.col("size"))).where(F.col("gap") < still)
-               .groupBy(F.col("of").alias("closing_of")).agg(F.min(F.struct("gap", "doc_id"))["doc_id"].alias("closing_id")))
+    # A source without a fitting document has no cut. Rows that share an id close together.
+    closing = (ranked.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left").where("cut is null or size > missing or rank > cut")
+               .groupBy("of", "doc_id").agg(F.sum("size").alias("size"), F.max(F.col("missing") - F.coalesce("given", F.lit(0))).alias("still"))
+               .withColumn("gap", F.abs(F.col("still") - F.col("size"))).where("gap < still")
+               .groupBy(F.col("of").alias("closing_of")).agg(F.min(F.struct("gap", "doc_id"))["doc_id"].alias("closing_id"))
+               .withColumn("closes", F.lit(True)))
     return (targets.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left")
             .join(closing, F.col("of").eqNullSafe(F.col("closing_of")), "left")
-            .select(F.col("of").alias("source"), "source_size", "target", "copies", "odds", "cut", "closing_id"))
+            .select(F.col("of").alias("source"), "source_size", "target", "copies", "odds", F.coalesce("cut", F.lit(-1.0)).alias("cut"),
+                    F.coalesce("closes", F.lit(False)).alias("closes"), "closing_id"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: float = MOST_COPIES,
@@ -108,13 +112,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
     """Every row of ``docs`` as the struct ``row``, with its size, source_size, target, copies and taken words.
 
     A null text has size 0; rows without words are never taken. Repeated rows share one rank and are taken
-    together. A document larger than what its source still misses is not drawn, so a source of few, very uneven
-    documents may stay below its target. An empty table gives an empty one.
+    together. A document larger than what its source misses is not drawn, but may close the gap that the others
+    leave. An empty table gives an empty one.
     """
     slim = kept_on_disk(docs.select("doc_id", "source", _size().alias("size")))
     plan = broadcast_if_small(mixing_plan(slim, weights, most_copies, seed).withColumnRenamed("source", "of"))
     fits = (F.col("odds") > 0) & (F.col("size") <= F.col("odds") * F.col("source_size"))
-    more = fits & ((_rank(F.col("odds"), seed) <= F.col("cut")) | F.col("doc_id").eqNullSafe(F.col("closing_id")))
+    more = (fits & (_rank(F.col("odds"), seed) <= F.col("cut"))) | (F.col("closes") & F.col("doc_id").eqNullSafe(F.col("closing_id")))
     rows = docs.select("doc_id", "source", _size().alias("size"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     copies = F.when(F.col("size") > 0, F.col("copies") + F.when(more, 1).otherwise(0)).otherwise(0).cast("long")
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("of")))

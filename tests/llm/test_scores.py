@@ -134,6 +134,16 @@ def test_mix_meets_targets_and_repeats(documents):
     assert {s: taken[s] for s in sizes} == pytest.approx(want, abs=10)
 
 
+@pytest.mark.parametrize("long_words, short_texts, taken", [(9000, 10, 10_000), (9000, 0, 9000)])
+def test_a_long_document_closes_the_gap_of_its_source(documents, long_words, short_texts, taken):
+    texts = [sentence(0, long_words), *[sentence(i + 1, 100) for i in range(short_texts)]]
+    docs = documents([*texts, sentence(99, 4000)], source=lambda i: "b" if i == len(texts) else "a")
+    size = long_words + 100 * short_texts
+    rows = mix_sources(docs, (0.8 * size, 0.2 * size + 4000)).where("row.source = 'a'").select("target", "taken").collect()
+    assert rows[0].target == pytest.approx(0.8 * size)
+    assert sum(r.taken for r in rows) == taken
+
+
 def test_urls_follow_the_longest_address_rule(spark):
     urls = {"http://a.example.org/es/x": ("example.org/es/", "block"), "https://EXAMPLE.org/en/12?q": ("example.org/en/1", "block"),
             "http://example.org/en/2": ("org/", "allow"), "http://b.com/fr/": ("com/fr/", "allow"), "http://b.com/de/a#x": ("com/de/", "block"),
