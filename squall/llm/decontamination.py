@@ -1,7 +1,8 @@
 """Benchmark decontamination: finds evaluation items inside training documents.
 
 Every item has a SimHash fingerprint of its word shingles. A document is read
-in windows of an item's own length, whose fingerprints come from running sums.
+in windows of an item's own length, whose fingerprints come from running sums; a
+document shorter than the item is one window.
 An index finds the items near a window: with one block of bits more than the
 radius has bits, two fingerprints within the radius agree in at least one whole
 block. The weighted similarity of the shingles then decides.
@@ -114,17 +115,18 @@ class ItemIndex:
             for i in at.tolist():
                 for n in self.lengths[int(found[i])]:
                     if min(n, SHINGLE_WORDS) == width:
-                        starts[n].update(range(max(0, i - (n - width)), min(i, len(words) - n) + 1))
+                        starts[n].update(range(max(0, i - (n - width)), min(i, len(words) - n) + 1) if n <= len(words) else (0,))
             for n, begins in starts.items():
                 first = np.array(sorted(begins), dtype=np.int64)
-                for item, start, score in self._windows(found, first, n, n - width + 1, similarity):
+                length = min(n, len(words))
+                for item, start, score in self._windows(found, first, n, length - width + 1, similarity):
                     item_id = self.items[item][0]
                     if item not in best or score > best[item][3]:
-                        best[item] = (item_id, start, n, score)
+                        best[item] = (item_id, start, length, score)
         return list(best.values())
 
     def _windows(self, found: np.ndarray, first: np.ndarray, n: int, count: int, similarity: float) -> Iterator[tuple[int, int, float]]:
-        """Windows of ``n`` words from ``first``, each a run of ``count`` shingles, that reach the similarity."""
+        """Windows from ``first``, each a run of ``count`` shingles, that reach the similarity to an item of ``n`` words."""
         for part in np.split(first, np.flatnonzero(np.diff(first) > count) + 1):
             for begin in range(0, len(part), 4096):
                 some = part[begin:begin + 4096]

@@ -161,6 +161,15 @@ def test_leaks_are_found_in_whole_and_changed_form(spark, documents):
     assert all(found[i, i].similarity == pytest.approx(1.0) and found[i, i].first_word == 60 for i in range(12))
 
 
+def test_documents_a_little_shorter_than_an_item_are_leaks(spark, documents):
+    words = sentence(950, 40).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = [" ".join(part) for part in (words[1:], words[:-1], words[2:], words[1:-1], words[:20])]
+    found = {r.doc_id: r for r in find_leaks(documents(texts), benchmark).collect()}
+    assert {i: (r.first_word, r.words) for i, r in found.items()} == {0: (0, 39), 1: (0, 39), 2: (0, 38), 3: (0, 38)}
+    assert found[0].similarity == pytest.approx(35 / 36)
+
+
 def test_index_returns_every_fingerprint_within_the_radius():
     items = [(i, word_hashes(sentence(i, 20))) for i in range(300)]
     index, draw = ItemIndex(items, radius=12), np.random.default_rng(1)
