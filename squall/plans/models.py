@@ -32,7 +32,7 @@ _CACHE: dict[tuple, object] = {}
 # library defaults in ``classifiers.SEARCH_DRAWS`` are the full searches.
 REGISTERED_SEARCH = {
     "decision_tree": (30, FOLDS_DEFAULT),
-    "random_forest": (4, 3),
+    "random_forest": (20, FOLDS_DEFAULT),
     "knn": (8, FOLDS_KNN),
     "svm": (6, FOLDS_SVM),
     "xgboost": (4, 3),

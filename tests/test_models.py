@@ -13,7 +13,8 @@ from squall.operators import classifiers as cl
 from squall.operators import features as ft
 from squall.operators import severity as sv
 from squall.operators.ordering import rank_quantile
-from squall.plans import embedding
+from squall.plans import embedding, models
+from squall.plans.features import FOLDS_DEFAULT
 
 
 def _labelled(spark, sizes):
@@ -266,3 +267,7 @@ def test_boosting_grows_a_tree_for_every_round(spark):
                                "min_child": 1}, rows)
     assert [model.parts[f"class_{c}"].stages[-1].getNumTrees for c in (0, 1)] == [20, 20]
     assert model.predict(rows).where("label <> prediction").count() == 0
+
+
+def test_registered_forest_search_is_the_full_one():
+    assert models.REGISTERED_SEARCH["random_forest"] == (cl.SEARCH_DRAWS["random_forest"], FOLDS_DEFAULT)
