@@ -94,7 +94,8 @@ def search(rows: DataFrame, anchors: DataFrame, windows: DataFrame, same_label:
     """
     parts = max(1, -(-rows.count() // PART_VECTORS))
     blocks = max(1, -(-anchors.count() // BLOCK_ANCHORS))
-    dealt = (rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+    # Keys of both sides must have the same types, or equal groups go to different tasks.
+    dealt = (rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     longest = rows.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))).first()[0] or 0.0
 
@@ -128,7 +129,7 @@ def search(rows: DataFrame, anchors: DataFrame, windows: DataFrame, same_label:
     for level in (*levels, None):
         asked = windows.groupBy("anchor_id").agg(F.collect_list(F.struct("window", "low", "high")).alias("windows"))  # a few for each anchor
         queries = (anchors.join(asked, "anchor_id").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-                   .withColumn("block", F.pmod(F.xxhash64("anchor_id"), F.lit(blocks))))
+                   .withColumn("block", F.pmod(F.xxhash64("anchor_id"), F.lit(blocks)).cast("int")))
         hits = dealt.groupBy("part", "block").cogroup(queries.groupBy("part", "block")).applyInArrow(
             look(level), "anchor_id long, window int, found_id long, score long")
         hits = kept_on_disk(hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most))

@@ -60,7 +60,8 @@ def test_a_pair_at_the_threshold_reaches_the_count():
     assert (draws >= needed).mean() > 0.997 > (draws >= needed + 1).mean()
 
 
-def test_hard_negatives_equal_brute_force(embeddings, vectors, monkeypatch):
+def test_hard_negatives_equal_brute_force(spark, embeddings, vectors, monkeypatch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # both sides must meet in several tasks too
     monkeypatch.setattr(hn, "PART_VECTORS", 100)
     monkeypatch.setattr(hn, "BLOCK_ANCHORS", 20)
     whole, labels = np.floor(vectors.astype(float) * 256).astype(int), labels_of(vectors)
@@ -73,7 +74,9 @@ def test_hard_negatives_equal_brute_force(embeddings, vectors, monkeypatch):
     rows = embeddings.where(is_finite(F.col("embedding")) & (F.size("embedding") == 8)).where("vec_id < 1000 or label is null")
     rows = rows.select("vec_id", "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     found = hn.hard_negatives(rows.union(rows.limit(5)), F.col("vec_id") % 5 == 0)
-    assert {tuple(r) for r in found.collect()} == wanted and found.count() == len(wanted) > 300
+    rows = found.collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {tuple(r) for r in rows} == wanted and len(rows) == len(wanted) > 300
 
 
 @pytest.mark.parametrize("by_copies", [False, True])
