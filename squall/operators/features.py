@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from squall.operators.common import broadcast_if_small
 from squall.operators.neighbours import knn
-from squall.operators.ordering import global_positions
+from squall.operators.ordering import checkpointed, global_positions
 from squall.operators.sampling import keyed_uniform
 
 # Tier names in label order 0..3.
@@ -21,6 +21,7 @@ NUMERIC = ["DURATION_MIN", "LOG_DURATION", "HOUR", "MONTH", "YEAR", "DECADE", "D
            "IS_COASTAL", "PATH_LENGTH_DEG", "MAGNITUDE", "HAS_MAGNITUDE", "EF_NUMERIC", "EPISODE_SIZE"]
 # Episode size cap used by the classifier features.
 CLASSIFIER_EPISODE_CAP = 50
+_FOLD_SALT = 202
 
 
 def classification_features(events: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def split_sizes(split_rows: DataFrame) -> DataFrame:
 
 def stratified_folds(train_rows: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
     """Fold 0..k-1 per training row; within a label fold sizes differ by at most one."""
-    ranked, _ = ranked_within_label(train_rows, seed, 202)
+    ranked, _ = ranked_within_label(train_rows, seed, _FOLD_SALT)
     return ranked.withColumn("fold", (F.col("_rank") % k).cast("int")).drop("_rank")
 
 
@@ -166,43 +167,59 @@ def encoded_vector(rows: DataFrame, levels: dict[str, tuple[list[str], bool]], n
 def smote(train: DataFrame, k: int = 5, seed: int = 42, id_col: str = "row_id") -> DataFrame:
     """Grow every class to the largest class size with interpolated synthetic rows.
 
-    Synthetic row = x + u * (y - x), y one of x's k nearest same-class rows
-    (exact kNN join within the class). Each class row seeds
-    floor or ceil(needed / n_c) synthetic rows, keyed by id and seed.
+    Returns (id, label, features, synthetic, seed_id); see ``training_sets``.
     """
-    counts = {int(r["label"]): int(r["count"]) for r in train.groupBy("label").count().collect()}
-    if not counts:
-        return train.withColumn("synthetic", F.lit(False))
-    target = max(counts.values())
-    base = train.select(id_col, "label", "features").withColumns(
-        {"synthetic": F.lit(False), "seed_id": F.col(id_col)})
-    out = base
-    for c, n in sorted(counts.items()):
-        need = target - n
-        if need <= 0 or n < 2:
-            continue
-        cls = train.filter(F.col("label") == c).select(F.col(id_col).alias("id"), F.col("features").alias("v"))
-        neigh = knn(cls, cls, min(k, n - 1)).persist(StorageLevel.MEMORY_AND_DISK)
-        per_row, rem = divmod(need, n)
-        # Rows ranked by a keyed draw; the first `rem` rows seed one extra synthetic row.
-        ranked, _ = ranked_within_label(cls.select(F.col("id").alias("EVENT_ID"), F.lit(c).alias("label")), seed, 303 + c)
-        seeds = ranked.select(F.col("EVENT_ID").alias("id"),
-                              (F.lit(per_row) + F.when(F.col("_rank") < rem, 1).otherwise(0)).alias("m"))
-        draws = seeds.filter(F.col("m") > 0).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("m") - 1)))
-        kk = min(k, n - 1)
-        draws = draws.withColumns({
-            "pick": (F.floor(keyed_uniform(F.col("id"), seed, F.col("j") * 2 + 1) * kk) + 1).cast("int"),
-            "u": keyed_uniform(F.col("id"), seed, F.col("j") * 2 + 2)})
-        with_nb = draws.join(neigh.select(F.col("qid").alias("id"), F.col("rid"), F.col("rank").alias("pick")),
-                             ["id", "pick"])
-        xs = cls.select("id", F.col("v").alias("x"))
-        ys = cls.select(F.col("id").alias("rid"), F.col("v").alias("y"))
-        synth = with_nb.join(xs, "id").join(ys, "rid").select(
-            "id", "j", F.zip_with("x", "y", lambda a, b: a + F.col("u") * (b - a)).alias("features"))
-        # Synthetic ids are negative, made from the seed row, draw number and label: unique, no global order.
-        stride, labels = per_row + 1, max(counts) + 1
-        synth = synth.select(
-            (-((F.col("id") * stride + F.col("j")) * labels + c + 1)).cast("long").alias(id_col),
-            F.lit(c).alias("label"), "features", F.lit(True).alias("synthetic"), F.col("id").alias("seed_id"))
-        out = out.unionByName(synth)
-    return out
+    return training_sets(train.withColumnRenamed(id_col, "id"), k, seed=seed).select(
+        F.col("id").alias(id_col), "label", "features", "synthetic", "seed_id")
+
+
+def training_sets(rows: DataFrame, k: int = 5, n_folds: int = 0, seed: int = 42, group: str | None = None) -> DataFrame:
+    """The training rows of every cross-validation fold, each grown to equal class sizes from its own rows only.
+
+    Returns (group, set, id, label, features, fold, synthetic, seed_id). Set -1 has all rows; set f, for each of ``n_folds`` folds, has
+    those outside fold f. Within a class, fold sizes differ by at most one. A synthetic row is x + u * (y - x), with u in [0, 1], for a row
+    x and one of its k nearest other rows y of the same class and set. Each row of a class seeds floor or ceil(needed / rows) of them.
+    Synthetic ids are negative and unique in a set. With ``group``, a column of small whole numbers, each group is grown by itself.
+    """
+    given = F.col(group).cast("long") if group else F.lit(0).cast("long")
+    rows = rows.select(given.alias("group"), "id", "label", F.col("features").cast("array<double>").alias("features"))
+    counts = {(r["group"], int(r["label"])): r["count"] for r in rows.groupBy("group", "label").count().collect()}
+    groups, labels = max([g for g, _ in counts], default=0) + 1, max([c for _, c in counts], default=0) + 1
+    keyed = rows.withColumns({"EVENT_ID": F.col("id") * groups + F.col("group"), "own": F.col("label")}).withColumn(
+        "label", (F.col("group") * labels + F.col("label")).cast("int"))
+    ranked, _ = ranked_within_label(keyed, seed, _FOLD_SALT)
+    fold = F.pmod("_rank", F.lit(n_folds)).cast("int") if n_folds else F.lit(-2)
+    ranked = checkpointed(ranked.withColumn("fold", fold))
+
+    plan = []
+    for held_out in range(-1, n_folds):
+        inside = {key: n - (len(range(held_out, n, n_folds)) if held_out >= 0 else 0) for key, n in counts.items()}
+        for (g, c), n in inside.items():
+            need = max(m for (h, _), m in inside.items() if h == g) - n
+            if need > 0 and n > 1:
+                plan.append((held_out, g * labels + c, need // n, need % n, min(k, n - 1)))
+    sets = F.filter(F.sequence(F.lit(-1), F.lit(n_folds - 1)), lambda s: s != F.col("fold")) if n_folds else F.array(F.lit(-1))
+    members = ranked.withColumn("set", F.explode(sets))
+    real = members.select("group", "set", "id", F.col("own").alias("label"), "features", "fold", F.lit(False).alias("synthetic"), F.col("id").alias("seed_id"))
+    if not plan:
+        return real
+    # A few rows for each set and class.
+    planned = F.broadcast(rows.sparkSession.createDataFrame(plan, "set int, label int, per_row int, extra int, choice int"))
+    # The nearest rows of every fold by itself: without one of them, they still hold the nearest of all others.
+    near = (knn(ranked, ranked, k, id_col="EVENT_ID", vec_col="features", within="label", each="fold").groupBy("qid")
+            .agg(F.array_sort(F.collect_list(F.struct("d", "rid", F.col("fold").cast("int").alias("fold")))).alias("near")))
+    before = F.when(F.col("set") < 0, F.col("_rank")).otherwise(
+        F.col("_rank") - F.floor((F.col("_rank") + n_folds - 1 - F.col("set")) / F.lit(max(n_folds, 1)))) if n_folds else F.col("_rank")
+    seeds = (members.join(planned, ["set", "label"]).withColumn("m", F.col("per_row") + (before < F.col("extra")).cast("int")).where("m > 0")
+             .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("m") - 1))))
+    pick = F.floor(keyed_uniform(F.struct("EVENT_ID", "set"), seed, F.col("j") * 2 + 1) * F.col("choice")).cast("int")
+    drawn = seeds.join(near, F.col("EVENT_ID") == F.col("qid")).withColumns({
+        "rid": F.get(F.filter("near", lambda x: x["fold"] != F.col("set")), pick)["rid"],
+        "u": keyed_uniform(F.struct("EVENT_ID", "set"), seed, F.col("j") * 2 + 2)})
+    others = ranked.select(F.col("EVENT_ID").alias("rid"), F.col("features").alias("y"))
+    stride = max(per_row for _, _, per_row, _, _ in plan) + 1
+    synthetic = drawn.join(others, "rid").select(
+        "group", "set", (-(F.col("id") * stride + F.col("j")) - 1).cast("long").alias("id"), F.col("own").alias("label"),
+        F.zip_with("features", "y", lambda a, b: a + F.col("u") * (b - a)).alias("features"), F.lit(None).cast("int").alias("fold"),
+        F.lit(True).alias("synthetic"), F.col("id").alias("seed_id"))
+    return real.unionByName(synthetic)

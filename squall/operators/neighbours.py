@@ -1,78 +1,162 @@
 """Exact k-nearest-neighbour join on vector columns.
 
-Rows are hashed into B blocks; every (query block, reference block) pair is
-one group of ``applyInPandas`` that computes the distances with NumPy and
-keeps only each query row's k nearest references, so the shuffle carries
-n*k candidates per block pair rather than all n^2 distances. A final
-window keeps the overall k nearest per row (ties by id). Work is still
-quadratic in the number of rows; the block size bounds each task's memory.
+1. A few reference rows are pivots, half as many as the square root of the
+   rows. Every reference row belongs to the cell of its nearest pivot.
+2. The distances from a pivot to its nearest rows bound how far a query's k-th
+   neighbour can be. A query visits only cells that reach into that bound, so
+   clustered rows meet few others, and nothing is missed.
+3. Large cells are dealt out as pairs of blocks of bounded size; every task
+   returns its k best for each query, and a window merges them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_OUT_SCHEMA = "qid long, rid long, d double"
-# Query rows handled per NumPy step inside a block pair, at most.
-_CHUNK = 256
-# Bytes of the per-step difference array (query rows x references x dims);
-# the step shrinks for wide vectors or large blocks so task memory stays flat.
+from squall.operators.ordering import checkpointed
+
+# Bytes of the largest array in a NumPy step; steps take fewer rows for wide vectors or large blocks.
 _STEP_BYTES = 64 * 1024 * 1024
+_FOUND = pa.schema({"qid": pa.int64(), "part": pa.string(), "rid": pa.int64(), "d": pa.float64()})
+_REFERENCE = "id long, v array<double>, part string, cell int, away double"
+_VISITS = "id long, v array<double>, part string, cell int"
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+
+
+def distances(a: np.ndarray, b: np.ndarray, metric: str) -> Iterator[tuple[int, np.ndarray]]:
+    """(first row, distances of some rows of ``a`` to all of ``b``), in steps of bounded size."""
+    step = int(max(1, _STEP_BYTES // max(1, b.shape[0] * b.shape[1] * 8)))
+    for start in range(0, len(a), step):
+        apart = a[start:start + step, None, :] - b[None, :, :]
+        yield start, np.abs(apart).sum(axis=2) if metric == "manhattan" else np.sqrt((apart * apart).sum(axis=2))
+
+
+def _assigned(reference: DataFrame, pivots: np.ndarray, metric: str) -> DataFrame:
+    """Reference rows with the cell of their nearest pivot and the distance to it."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, away = np.zeros(batch.num_rows, dtype=np.int32), np.zeros(batch.num_rows)
+            if batch.num_rows:
+                for start, found in distances(_matrix(batch["v"]), pivots, metric):
+                    nearest = found.argmin(axis=1)
+                    cell[start:start + len(found)], away[start:start + len(found)] = nearest, found[np.arange(len(found)), nearest]
+            yield pa.record_batch([batch["id"], batch["v"], batch["part"], cell, away], names=["id", "v", "part", "cell", "away"])
+
+    return reference.mapInArrow(assign, _REFERENCE)
+
 
+def _visits(query: DataFrame, cells: dict[str, dict], pivots: np.ndarray, k: int, metric: str) -> DataFrame:
+    """Each query once for every cell that may hold one of its ``k`` nearest rows.
 
-def _block_topk(k: int, metric: str, same_only_other: bool):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["side"] == 0]
-        r = pdf[pdf["side"] == 1]
-        if q.empty or r.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "rid": pd.Series([], dtype="int64"),
-                                 "d": pd.Series([], dtype="float64")})
-        qx = np.stack(q["v"].to_numpy()).astype(float)
-        rx = np.stack(r["v"].to_numpy()).astype(float)
-        qid = q["id"].to_numpy(dtype=np.int64)
-        rid = r["id"].to_numpy(dtype=np.int64)
-        order_r = np.argsort(rid, kind="stable")
-        rx, rid = rx[order_r], rid[order_r]
-        kk = min(k, rx.shape[0])
-        step = int(max(1, min(_CHUNK, _STEP_BYTES // max(1, rx.shape[0] * rx.shape[1] * 8))))
-        parts = []
-        for lo in range(0, qx.shape[0], step):
-            diff = qx[lo:lo + step, None, :] - rx[None, :, :]
-            if metric == "manhattan":
-                dist = np.abs(diff).sum(axis=2)
-            else:
-                dist = np.sqrt((diff * diff).sum(axis=2))
-            if same_only_other:
-                dist = np.where(qid[lo:lo + step, None] == rid[None, :], np.inf, dist)
-            # references are in id order, so a stable sort breaks distance ties by id
-            idx = np.argsort(dist, axis=1, kind="stable")[:, :kk]
-            parts.append(pd.DataFrame({"qid": np.repeat(qid[lo:lo + step], kk),
-                                       "rid": rid[idx].reshape(-1),
-                                       "d": np.take_along_axis(dist, idx, axis=1).reshape(-1)}))
-        out = pd.concat(parts, ignore_index=True)
-        return out[np.isfinite(out["d"])]
+    ``cells``: for each part the cells' distances from the pivot to its nearest rows (infinite where there are fewer) and to the farthest.
+    """
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = np.array(batch["within"].to_pylist(), dtype=object)
+            vectors = _matrix(batch["v"]) if batch.num_rows else np.zeros((0, pivots.shape[1]))
+            for part, cell in cells.items():
+                rows = np.flatnonzero(wanted == part.split("\0")[0])
+                room = max(1, _STEP_BYTES // (cell["near"].size * 8))
+                for start, found in distances(vectors[rows], pivots, metric):
+                    for first in range(0, len(found), room):
+                        some = found[first:first + room]
+                        upper = (some[:, :, None] + cell["near"]).reshape(len(some), -1)
+                        bound = np.partition(upper, k - 1, axis=1)[:, k - 1]
+                        at, target = np.nonzero(some - cell["far"] <= bound[:, None] * (1 + 1e-9) + 1e-9)
+                        taken = batch.take(pa.array(rows[start + first + at]))
+                        yield pa.record_batch([taken["id"], taken["v"], pa.array([part] * len(at), pa.string()), target.astype(np.int32)],
+                                              names=["id", "v", "part", "cell"])
+
+    return query.mapInArrow(visit, _VISITS)
+
+
+def visited_cells(query: DataFrame, reference: DataFrame, k: int, metric: str, exclude_self: bool) -> tuple[DataFrame, DataFrame]:
+    """Queries with the cells that each must visit, and the reference rows with their cells."""
+    found = reference.agg(F.count("*").alias("rows"), F.count_distinct("part").alias("parts")).first()
+    pivots = math.ceil(math.sqrt(found["rows"] / max(found["parts"], 1)) / 2)
+    chosen = reference.orderBy(F.xxhash64("id"), "id").select("v").limit(pivots).collect()
+    if not chosen:
+        return query.select("id", "v", F.col("within").alias("part"), F.lit(0).alias("cell")).limit(0), reference.withColumn("cell", F.lit(0))
+    pivots = np.unique(np.array([row["v"] for row in chosen], dtype=float), axis=0)
+    held = checkpointed(_assigned(reference, pivots, metric))
+    wanted = k + 1 if exclude_self else k
+    nearest = Window.partitionBy("part", "cell").orderBy("away", "id")
+    near = held.withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= wanted).select("part", "cell", "at", "away")
+    cells: dict[str, dict] = {}
+    for part, cell, at, away in near.collect():  # a few rows for each cell
+        of = cells.setdefault(part, {"near": np.full((len(pivots), wanted), np.inf), "far": np.full(len(pivots), -np.inf)})
+        of["near"][cell, at - 1] = away
+    for part, cell, far in held.groupBy("part", "cell").agg(F.max("away")).collect():  # one row for each cell
+        cells[part]["far"][cell] = far
+    return _visits(query, cells, pivots, wanted, metric), held
+
+
+def _best(k: int, metric: str, exclude_self: bool):
+    def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        tables = [_FOUND.empty_table()]
+        if queries.num_rows and rows.num_rows:
+            rows = rows.sort_by("id")
+            qid, rid, part = queries["id"].to_numpy(), rows["id"].to_numpy(), queries["part"][0].as_py()
+            keep = min(k, len(rid))
+            for start, found in distances(_matrix(queries["v"]), _matrix(rows["v"]), metric):
+                ids = qid[start:start + len(found)]
+                if exclude_self:
+                    found = np.where(ids[:, None] == rid[None, :], np.inf, found)
+                # Rows are in id order, so a stable sort breaks ties by id.
+                best = np.argsort(found, axis=1, kind="stable")[:, :keep]
+                d = np.take_along_axis(found, best, axis=1).ravel()
+                real = np.isfinite(d)
+                tables.append(pa.table([np.repeat(ids, keep)[real], pa.array([part] * int(real.sum()), pa.string()), rid[best].ravel()[real], d[real]],
+                                       schema=_FOUND))
+        return pa.concat_tables(tables)
     return run
 
 
-def knn(query: DataFrame, reference: DataFrame, k: int, id_col: str = "id", vec_col: str = "v",
-        metric: str = "euclidean", exclude_self: bool = True, block_rows: int = 4000) -> DataFrame:
-    """(qid, rid, d, rank) for the k nearest references of every query row."""
-    nq = query.count()
-    nr = reference.count()
-    blocks_q = max(1, int(math.ceil(nq / block_rows)))
-    blocks_r = max(1, int(math.ceil(nr / block_rows)))
-    q = query.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("v"),
-                     (F.abs(F.xxhash64(F.col(id_col))) % blocks_q).alias("qb"))
-    r = reference.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("v"),
-                         (F.abs(F.xxhash64(F.col(id_col), F.lit(1))) % blocks_r).alias("rb"))
-    q_rep = q.withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(blocks_r - 1)))).withColumn("side", F.lit(0))
-    r_rep = r.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(blocks_q - 1)))).withColumn("side", F.lit(1))
-    both = q_rep.select("qb", "rb", "side", "id", "v").unionByName(r_rep.select("qb", "rb", "side", "id", "v"))
-    cand = both.groupBy("qb", "rb").applyInPandas(_block_topk(k, metric, exclude_self), _OUT_SCHEMA)
-    w = Window.partitionBy("qid").orderBy("d", "rid")
-    return cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+def knn(query: DataFrame, reference: DataFrame, k: int, id_col: str = "id", vec_col: str = "v", metric: str = "euclidean",
+        exclude_self: bool = True, block_rows: int = 4000, within: str | None = None, each: str | None = None) -> DataFrame:
+    """(qid, rid, d, rank) for the k nearest references of every query row, ties by smaller id.
+
+    With ``within``, a column of both tables, neighbours share its value with the query. With ``each``, a column of ``reference``, the
+    result holds the k nearest references for each of its values, which it returns as text in a column of that name.
+    """
+    own = F.col(within).cast("string") if within else F.lit("")
+    of = F.col(each).cast("string") if each else F.lit("")
+    queries = query.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("v"), own.alias("within"))
+    rows = reference.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("v"),
+                            F.concat(own, F.lit("\0"), of).alias("part"))
+    visits, held = visited_cells(queries, rows, k, metric, exclude_self)
+    visits = checkpointed(visits)
+
+    def blocks(table: DataFrame, name: str) -> DataFrame | None:
+        """Numbers of blocks of the cells that hold more than one; fewer cells than pivots times parts."""
+        found = table.groupBy("part", "cell").count().where(F.col("count") > block_rows).collect()
+        return F.broadcast(table.sparkSession.createDataFrame([(part, cell, -(-n // block_rows)) for part, cell, n in found],
+                                                              f"part string, cell int, {name} int")) if found else None
+
+    sizes = {"q": blocks(visits, "q_blocks"), "r": blocks(held, "r_blocks")}
+
+    def dealt(table: DataFrame, mine: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, beside every block of the other side."""
+        for side, size in sizes.items():
+            table = table.join(size, ["part", "cell"], "left").fillna(1, [f"{side}_blocks"]) if size else table.withColumn(f"{side}_blocks", F.lit(1))
+        return (table.withColumn(mine, F.pmod(F.xxhash64("id"), F.col(f"{mine}_blocks")).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))).select("part", "cell", "q", "r", "id", "v"))
+
+    key = ["part", "cell", "q", "r"]
+    found = (dealt(visits, "q", "r").groupBy(*key).cogroup(dealt(held.select("id", "v", "part", "cell"), "r", "q").groupBy(*key))
+             .applyInArrow(_best(k, metric, exclude_self), "qid long, part string, rid long, d double"))
+    order = Window.partitionBy("qid", "part").orderBy("d", "rid")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    value = [F.substring_index("part", "\0", -1).alias(each)] if each else []
+    return ranked.select("qid", "rid", "d", "rank", *value)

@@ -1,9 +1,9 @@
 """Damage-tier model jobs: tune on training folds, refit, predict the test split, save.
 
 Every family trains on the encoded training rows plus SMOTE's synthetic
-rows; synthetic rows inherit the fold of the real row they were grown from
-and are never used for validation. Fitted models are saved under a version
-tag and their test predictions are written as a table.
+rows. Each training fold grows its own, from its own rows only, so nothing of
+a validation row is known before it is scored. Fitted models are saved under a
+version tag and their test predictions are written as a table.
 """
 
 from __future__ import annotations
@@ -12,18 +12,18 @@ import json
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squall.operators import classifiers as cl
 from squall.operators import evaluation as ev
 from squall.operators import features as ft
+from squall.operators import forest
 from squall.operators.ordering import checkpointed
 from squall.operators.ordering import global_positions
 from squall.operators.sampling import keyed_uniform
 from squall.plans.features import FOLDS_DEFAULT, FOLDS_KNN, FOLDS_SVM, encoded_table, impute_features
-from squall.session import output_root, path_exists, run_jobs
+from squall.session import output_root, path_exists
 from squall.sources.landed import table_path
 
 _CACHE: dict[tuple, object] = {}
@@ -52,20 +52,12 @@ def _key(spark: SparkSession, root: str, *parts) -> tuple:
 
 
 def training_rows(spark: SparkSession, root: str, n_folds: int, smote_k: int) -> DataFrame:
-    """(id, label, features, fold, synthetic, seed_id) for the training split, SMOTE applied.
-
-    A synthetic row takes the fold of the real row it was grown from.
-    """
+    """The training split as a table of ``features.training_sets``."""
     key = _key(spark, root, "train", n_folds, smote_k)
     if key not in _CACHE:
         enc, _ = encoded_table(spark, root)
-        train = enc.filter(F.col("split") == "train")
-        folds = ft.stratified_folds(train.select("EVENT_ID", "label"), n_folds).select(
-            F.col("EVENT_ID").alias("seed_id"), "fold")
-        grown = ft.smote(train.select(F.col("EVENT_ID").alias("row_id"), "label", "features"), smote_k)
-        rows = grown.join(folds, "seed_id").select(F.col("row_id").alias("id"), "label", "features", "fold",
-                                                   "synthetic", "seed_id")
-        _CACHE[key] = rows.transform(checkpointed)
+        train = enc.filter(F.col("split") == "train").select(F.col("EVENT_ID").alias("id"), "label", "features")
+        _CACHE[key] = ft.training_sets(train, smote_k, n_folds).transform(checkpointed)
     return _CACHE[key]
 
 
@@ -89,9 +81,10 @@ def train_tier_model(spark: SparkSession, root: str, family: str, draws: int | N
     rows = training_rows(spark, root, n_folds, smote_k)
     cv_score = None
     if params is None and family in cl.SEARCH_SPACES:
-        params, cv_score, _ = cl.random_search_cv(family, rows, draws)
-    params = params or {}
-    model = cl.fit(family, params, rows.select("id", "label", "features"))
+        params, cv_score, _, model = cl.random_search_cv(family, rows, draws)
+    else:
+        params = params or {}
+        model = cl.fit(family, params, rows.where("set = -1").select("id", "label", "features"))
     pred = model.predict(test_rows(spark, root)).select(
         F.col("id").alias("EVENT_ID"), "label", "prediction", "probability").persist(StorageLevel.MEMORY_AND_DISK)
     tag = version_tag or f"run-{uuid.uuid4().hex[:10]}"
@@ -145,12 +138,16 @@ def mlp_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_search_cv(spark: SparkSession, root: str, family: str = "decision_tree") -> DataFrame:
-    """Every sampled setting of one family with its mean validation macro F1, best first."""
+    """Every sampled setting of one family with its mean validation macro F1, best first.
+
+    The best one is fitted to all training rows; ``test_macro_f1`` is that model's score on the test split.
+    """
     draws, n_folds = REGISTERED_SEARCH[family]
     rows = training_rows(spark, root, n_folds, SMOTE_K.get(family, 5))
-    best, score, table = cl.random_search_cv(family, rows, draws)
-    out = [(json.dumps(s, sort_keys=True), float(v), s == best) for s, v in table]
-    df = spark.createDataFrame(out, "setting string, cv_macro_f1 double, chosen boolean")
+    best, score, table, model = cl.random_search_cv(family, rows, draws)
+    tested = cl.macro_f1(model.predict(test_rows(spark, root)))
+    out = [(json.dumps(s, sort_keys=True), float(v), s == best, tested if s == best else None) for s, v in table]
+    df = spark.createDataFrame(out, "setting string, cv_macro_f1 double, chosen boolean, test_macro_f1 double")
     return df.orderBy(F.desc("cv_macro_f1"), "setting")
 
 
@@ -263,8 +260,10 @@ def tree_importance(spark: SparkSession, root: str, top: int = 25) -> DataFrame:
     """Largest impurity importances of the tuned forest over encoded feature names."""
     model, _, _ = trained(spark, root, "random_forest")
     _, names = encoded_table(spark, root)
-    imp = model.parts["pipeline"].stages[-1].featureImportances.toArray()
-    rows = sorted(((names[i], float(v)) for i, v in enumerate(imp)), key=lambda t: (-t[1], t[0]))[:top]
+    setting = cl.forest_setting(model.params)
+    found = forest.impurity_importance(model.parts["trees"], cl.N_CLASSES, setting["n_trees"], setting["max_depth"], setting["min_split"])
+    share = {r["feature"]: r["importance"] for r in found.collect()}  # one row for each feature
+    rows = sorted(((name, float(share.get(i, 0.0))) for i, name in enumerate(names)), key=lambda t: (-t[1], t[0]))[:top]
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(rows)],
                                  "rank int, feature string, importance double")
 
@@ -293,15 +292,11 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 5, see
     slots = _raw_feature_slots(names)
     test = test_rows(spark, root)
     permuted = permuted_copies(test, [(a, n) for _, a, n in slots], len(names), repeats, seed)
-    feat_idx = (F.col("perm") / repeats).cast("int")
-    pipeline = model.parts["pipeline"]
-    scored = pipeline.transform(permuted.withColumn("fv", array_to_vector("features"))).select(
-        F.col("perm").cast("string").alias("model"), "label", F.col("prediction").cast("int").alias("prediction"))
-    per_perm = ev.label_metrics(ev.confusion_counts(scored, ["model"]), ["model"]).select(
-        F.col("model").cast("int").alias("perm"), "macro_f1")
-    base = pipeline.transform(test.withColumn("fv", array_to_vector("features"))).select(
-        F.lit("base").alias("model"), "label", F.col("prediction").cast("int").alias("prediction"))
-    base_f1 = ev.label_metrics(ev.confusion_counts(base, ["model"]), ["model"]).first()["macro_f1"]
+    copies = len(slots) * repeats
+    feat_idx = F.floor(F.col("perm") / repeats).cast("int")
+    scored = model.predict(permuted.select((F.col("id") * copies + F.col("perm")).alias("id"), "label", "features"))
+    per_perm = cl.macro_f1_by(scored.withColumn("perm", F.pmod("id", F.lit(copies)).cast("int")), ["perm"])
+    base_f1 = cl.macro_f1(model.predict(test))
     feature_names = F.element_at(F.array(*[F.lit(r) for r, _, _ in slots]), feat_idx + 1)
     drops = per_perm.select(feature_names.alias("feature"), (F.lit(base_f1) - F.col("macro_f1")).alias("drop"))
     out = drops.groupBy("feature").agg(F.avg("drop").alias("importance_mean"),
@@ -351,33 +346,29 @@ def _forest_params(spark: SparkSession, root: str) -> dict:
 def learning_curve(spark: SparkSession, root: str, sizes: int = 5, n_folds: int = 5, seed: int = 42) -> DataFrame:
     """Train and validation macro-F1 of the tuned forest at growing training shares.
 
-    Shares run from 15% to 100% of the training folds; subsets are nested
-    (a row in a smaller share is in every larger one) because membership is a
-    keyed draw of the seed row compared with the share. Synthetic rows follow
-    their seed row. Validation uses the held-out fold's real rows only.
+    Shares run from 15% to 100%; a row of a smaller share is in every larger one. Each share is cut into folds and grown to equal class
+    sizes by itself, and all forests grow together. Scores are of real rows only.
     """
-    rows = training_rows(spark, root, n_folds, 5).withColumn("_su", keyed_uniform(F.col("seed_id"), seed))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    params = _forest_params(spark, root)
+    enc, _ = encoded_table(spark, root)
     shares = [0.15 + i * (1.0 - 0.15) / (sizes - 1) for i in range(sizes)]
-    jobs = [(s, f) for s in shares for f in range(n_folds)]
-
-    def run(job):
-        share, fold = job
-        train = rows.filter((F.col("fold") != fold) & (F.col("_su") < share))
-        valid = rows.filter((F.col("fold") == fold) & ~F.col("synthetic"))
-        model = cl.fit("random_forest", params, train.select("id", "label", "features"), parallel=False)
-        real_train = train.filter(~F.col("synthetic")).select("id", "label", "features")
-        return (share, fold, real_train.count(), cl.macro_f1(model.predict(real_train)),
-                cl.macro_f1(model.predict(valid.select("id", "label", "features"))))
-
-    results = run_jobs(spark, run, jobs, 4)
-    rows.unpersist()
-    df = spark.createDataFrame(results, "share double, fold int, train_rows long, train_f1 double, val_f1 double")
-    return df.groupBy("share").agg(
-        F.avg("train_rows").alias("train_rows"), F.avg("train_f1").alias("train_f1_mean"),
-        F.stddev_pop("train_f1").alias("train_f1_std"), F.avg("val_f1").alias("val_f1_mean"),
-        F.stddev_pop("val_f1").alias("val_f1_std")).orderBy("share")
+    part = F.explode(F.filter(F.sequence(F.lit(0), F.lit(sizes - 1)), lambda i: F.col("draw") < F.element_at(F.array(*map(F.lit, shares)), i + 1)))
+    train = enc.where("split = 'train'").select(F.col("EVENT_ID").alias("id"), "label", "features", keyed_uniform(F.col("EVENT_ID"), seed).alias("draw"))
+    sets = ft.training_sets(train.withColumn("part", part), 5, n_folds, seed, "part").transform(checkpointed)
+    setting = cl.forest_setting(_forest_params(spark, root))
+    number = (F.col("group") * n_folds + F.col("fold")).cast("int")
+    inside = sets.where("set >= 0").withColumn("fold", F.col("set")).withColumn("set", number).select("set", "id", "label", "features", "synthetic")
+    trees = checkpointed(forest.grow_forests(inside, setting["n_trees"], cl.N_CLASSES, [(setting["rule"], setting["balanced"])], seed,
+                                             setting["max_depth"], setting["min_split"]))
+    outside = sets.where("set = -1 and not synthetic").withColumn("set", number).select("set", "id", "label", "features")
+    scores = []
+    for kind, rows in (("train", inside.where("not synthetic")), ("val", outside)):
+        scored = forest.score_forests(rows, trees, [setting], cl.N_CLASSES)
+        scores.append(cl.macro_f1_by(scored, ["set"]).withColumnRenamed("macro_f1", f"{kind}_f1"))
+    counted = inside.where("not synthetic").groupBy("set").agg(F.count("*").alias("rows"))
+    share = F.element_at(F.array(*map(F.lit, shares)), F.floor(F.col("set") / n_folds).cast("int") + 1)
+    return counted.join(scores[0], "set").join(scores[1], "set").groupBy(share.alias("share")).agg(
+        F.avg("rows").alias("train_rows"), F.avg("train_f1").alias("train_f1_mean"), F.stddev_pop("train_f1").alias("train_f1_std"),
+        F.avg("val_f1").alias("val_f1_mean"), F.stddev_pop("val_f1").alias("val_f1_std")).orderBy("share")
 
 
 # What the features measure; the ablation leaves out one group at a time. Each feature is in one group.
@@ -387,8 +378,7 @@ MEASURED = {
     "extent": ["DURATION_MIN", "LOG_DURATION", "PATH_LENGTH_DEG", "EPISODE_SIZE"],
     "casualties": ["DEATHS_DIRECT", "DEATHS_INDIRECT", "INJURIES_DIRECT", "INJURIES_INDIRECT", "HUMAN_IMPACT"],
     "position": ["BEGIN_LAT", "BEGIN_LON", "IS_COASTAL"],
-    "season and time of day": ["SEASON", "MONTH", "DAY_OF_WEEK", "HOUR"],
-    "long-term trend": ["YEAR", "DECADE"],
+    "time": ["SEASON", "MONTH", "DAY_OF_WEEK", "HOUR", "YEAR", "DECADE"],
 }
 # Forest used by the ablation.
 ABLATION_FOREST = {"n_trees": 200, "max_depth": 30, "min_split": 2, "max_features": "sqrt", "class_weight": None}
@@ -397,32 +387,28 @@ ABLATION_FOREST = {"n_trees": 200, "max_depth": 30, "min_split": 2, "max_feature
 def feature_ablation(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Forest quality without each feature group, and its change from the full model.
 
-    Each variant keeps the other encoded slots, grows its own SMOTE rows in
-    the reduced space, refits and scores the test split.
+    A variant sets its missing features to 0 everywhere, which takes them out of all distances and splits. Each grows its own synthetic
+    rows; all forests grow together.
     """
     enc, names = encoded_table(spark, root)
     slots = {raw: list(range(a, a + n)) for raw, a, n in _raw_feature_slots(names)}
-    variants = {"Full Model": []}
-    variants.update(MEASURED)
-
-    def run(item):
-        label, removed = item
-        drop = {i for raw in removed for i in slots.get(raw, [])}
-        keep = [i for i in range(len(names)) if i not in drop]
-        reduced = enc.select("EVENT_ID", "label", "split", F.array(*[F.col("features")[i] for i in keep])
-                             .alias("features"))
-        train = reduced.filter(F.col("split") == "train").select(F.col("EVENT_ID").alias("row_id"), "label",
-                                                                 "features")
-        grown = ft.smote(train, 5, seed).select(F.col("row_id").alias("id"), "label", "features")
-        model = cl.fit("random_forest", ABLATION_FOREST, grown, seed, parallel=False)
-        test = reduced.filter(F.col("split") == "test").select(F.col("EVENT_ID").alias("id"), "label", "features")
-        m = ev.label_metrics(ev.confusion_counts(model.predict(test).withColumn("model", F.lit(label)), ["model"]),
-                             ["model"]).first()
-        return label, ",".join(removed), len(keep), float(m["accuracy"]), float(m["macro_f1"])
-
-    results = run_jobs(spark, run, variants.items(), 4)
-    full = next(r for r in results if r[0] == "Full Model")
-    out = [(*r, r[3] - full[3], r[4] - full[4]) for r in results]
+    variants = [("Full Model", []), *MEASURED.items()]
+    kept = [[float(i not in {x for raw in removed for x in slots.get(raw, [])}) for i in range(len(names))] for _, removed in variants]
+    masks = F.array(*[F.array(*map(F.lit, mask)) for mask in kept])
+    rows = enc.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(len(variants) - 1)))).select(
+        "variant", "split", F.col("EVENT_ID").alias("id"), "label",
+        F.zip_with("features", F.get(masks, F.col("variant")), lambda x, keep: x * keep).alias("features"))
+    grown = ft.training_sets(rows.where("split = 'train'"), 5, seed=seed, group="variant")
+    setting = cl.forest_setting(ABLATION_FOREST)
+    trees = checkpointed(forest.grow_forests(grown.withColumn("set", F.col("group").cast("int")).select("set", "id", "label", "features"),
+                                             setting["n_trees"], cl.N_CLASSES, [(setting["rule"], setting["balanced"])], seed, setting["max_depth"]))
+    scored = forest.score_forests(rows.where("split = 'test'").withColumn("set", F.col("variant")), trees, [setting], cl.N_CLASSES)
+    _, pred = cl.normalized_prediction(F.col("probability"))
+    found = ev.label_metrics(ev.confusion_counts(scored.select(F.col("set").cast("string").alias("model"), "label", pred.alias("prediction")), ["model"]),
+                             ["model"]).collect()  # one row for each variant
+    results = {int(r["model"]): (float(r["accuracy"]), float(r["macro_f1"])) for r in found}
+    out = [(label, ",".join(removed), int(sum(kept[i])), *results[i], results[i][0] - results[0][0], results[i][1] - results[0][1])
+           for i, (label, removed) in enumerate(variants) if i in results]
     return spark.createDataFrame(out, "feature_group string, removed string, n_features int, accuracy double, "
                                       "macro_f1 double, accuracy_change double, f1_change double")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from squall.operators import autoencoder as ae
 from squall.operators import classifiers as cl
 from squall.operators import features as ft
+from squall.operators import forest
 from squall.operators import severity as sv
 from squall.operators.ordering import rank_quantile
 from squall.plans import embedding, models
@@ -81,6 +82,38 @@ def test_smote_rows_lie_between_class_neighbours(spark):
         assert on_segment
 
 
+def test_synthetic_rows_know_nothing_of_the_held_out_fold(spark):
+    # Every row has a feature of its own, so a synthetic row shows which two rows it lies between.
+    labels = [0] * 30 + [1] * 12 + [2] * 7
+    rows = spark.createDataFrame([(i + 1, c, np.eye(49)[i].tolist()) for i, c in enumerate(labels)], "id long, label int, features array<double>")
+    out = ft.training_sets(rows, k=3, n_folds=4).collect()
+    fold = {r["id"]: r["fold"] for r in out if r["set"] == -1 and not r["synthetic"]}
+    assert sorted(fold) == list(range(1, 50))
+    for held_out in range(-1, 4):
+        inside = [r for r in out if r["set"] == held_out]
+        assert {r["id"] for r in inside if not r["synthetic"]} == {i for i in fold if fold[i] != held_out}
+        sizes = np.bincount([r["label"] for r in inside])
+        assert len(set(sizes)) == 1 and len({r["id"] for r in inside}) == len(inside)
+        for r in inside:
+            parents = [i + 1 for i in np.flatnonzero(r["features"])]
+            assert all(fold[i] != held_out and labels[i - 1] == r["label"] for i in parents) and r["seed_id"] in parents
+
+
+@pytest.mark.parametrize("block_rows", [10_000, 90])
+def test_a_cut_down_forest_is_the_one_grown_to_that_setting(spark, block_rows):
+    data = _toy_tiers(spark, n=160).withColumn("set", F.lit(0))
+    data = data.withColumn("features", F.transform("features", lambda x: F.round(x * 0.4, 2)))  # classes overlap
+    deep = forest.grow_forests(data, 70, 4, [("sqrt", False), ("all", True)], block_rows=block_rows)
+    for rule, balanced in (("sqrt", False), ("all", True)):
+        setting = {"n_trees": 37, "rule": rule, "balanced": balanced, "max_depth": 4, "min_split": 7}
+        small = forest.grow_forests(data, 37, 4, [(rule, balanced)], deepest=4, least=7, block_rows=block_rows)
+        cut = {r["id"]: r["probability"] for r in forest.score_forests(data, deep, [setting], 4).collect()}
+        own = {r["id"]: r["probability"] for r in forest.score_forests(data, small, [setting], 4).collect()}
+        assert len(cut) == len(own) == 160 and all(np.allclose(cut[i], own[i]) for i in own)
+        shares = {r["feature"]: r["importance"] for r in forest.impurity_importance(deep, 4, 37, 4, 7).where("feature >= 0").collect()}
+        assert sum(shares.values()) == pytest.approx(1) and shares[0] + shares[1] > 5 * shares[2]
+
+
 def test_standardize_uses_training_rows_only(spark):
     df = spark.createDataFrame([(1, "train", 1.0), (2, "train", 3.0), (3, "test", 10.0), (4, "train", 5.0)],
                                "EVENT_ID long, split string, v double")
@@ -102,6 +135,7 @@ def _toy_tiers(spark, n=200, seed=0):
 
 @pytest.mark.parametrize("family,params", [
     ("decision_tree", {"max_depth": 4, "min_leaf": 5, "min_split": 10, "impurity": "gini", "class_weight": None}),
+    ("random_forest", {"n_trees": 40, "max_depth": None, "min_split": 2, "max_features": "sqrt", "class_weight": "balanced"}),
     ("knn", {"k": 5, "weights": "distance", "metric": "manhattan"}),
 ])
 def test_classifier_probabilities_and_reload(spark, family, params):

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from squall.operators import neighbours
 
@@ -30,3 +31,39 @@ def test_knn_matches_brute_force_with_small_steps(spark, monkeypatch, metric):
     for key, (rid, d) in want.items():
         assert got[key][0] == rid
         assert abs(got[key][1] - d) < 1e-12
+
+
+@pytest.fixture(scope="module")
+def clusters(spark):
+    """600 points in 6 distant clusters, with a class and a fold."""
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.normal(scale=50, size=(6, 5)), 100, axis=0) + rng.normal(size=(600, 5))
+    return x, spark.createDataFrame([(i, x[i].tolist(), i % 2, i % 3) for i in range(600)], "id long, v array<double>, label int, fold int")
+
+
+def test_clustered_rows_meet_few_others(clusters):
+    x, df = clusters
+    got = {(r["qid"], r["rank"]): r["rid"] for r in neighbours.knn(df, df, k=5, block_rows=30).collect()}
+    assert got == {key: rid for key, (rid, _) in brute(x, 5, "euclidean").items()}
+    part = F.lit("\0")
+    visits, held = neighbours.visited_cells(df.select("id", "v", F.lit("").alias("within")), df.select("id", "v", part.alias("part")), 5, "euclidean", True)
+    sizes = held.groupBy("cell").count()
+    compared = visits.join(sizes, "cell").agg(F.sum("count")).first()[0]
+    assert compared < 0.5 * 600 * 600
+
+
+def test_neighbours_of_each_fold_within_a_class(clusters):
+    x, df = clusters
+    got = {}
+    for r in neighbours.knn(df, df, k=3, within="label", each="fold").collect():
+        got.setdefault((r["qid"], int(r["fold"])), []).append((r["rank"], r["rid"]))
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    for i in range(600):
+        for fold in range(3):
+            fits = [j for j in range(600) if j != i and j % 2 == i % 2 and j % 3 == fold]
+            assert [j for _, j in sorted(got[i, fold])] == sorted(fits, key=lambda j: (d[i, j], j))[:3]
+
+
+def test_no_reference_rows(clusters):
+    _, df = clusters
+    assert neighbours.knn(df, df.limit(0), k=3).count() == 0
