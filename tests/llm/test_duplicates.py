@@ -75,7 +75,8 @@ def test_shared_passages_are_found_and_cut(documents):
              f"{fuzzy} {sentence(6, 20)}", f"{sentence(7, 50)} {sentence(500, 30)} {sentence(8, 50)}", passage, *ODD_TEXTS]
     docs = documents(texts)
     found = {(r.doc_id, r.of_doc_id): r for r in repeated_passages(docs).collect()}
-    assert {pair for pair in found if pair[0] < 6} == {(2, 0), (3, 0), (5, 0)}
+    pairs = {pair for pair in found if pair[0] < 6}  # every holder with the earliest, and some with each other
+    assert {(2, 0), (3, 0), (5, 0)} <= pairs <= {(2, 0), (3, 0), (5, 0), (3, 2), (5, 2), (5, 3)}
     assert (found[2, 0].first_word, found[2, 0].words, found[2, 0].of_first_word, found[2, 0].alike) == (33, 70, 90, 1.0)
     assert found[3, 0].words >= 60
     left = {r.doc_id: r for r in cut_passages(docs, repeated_passages(docs)).collect()}
@@ -178,3 +179,16 @@ def test_index_returns_every_fingerprint_within_the_radius():
         flipped = draw.choice(64, draw.integers(0, 25), replace=False)
         bits[flipped] = ~bits[flipped]
         assert sorted(index.near(20, bits)) == [i for i, p in enumerate(index.prints) if (p != bits).sum() <= 12]
+
+
+def test_passages_made_of_common_phrases_are_found(documents):
+    passage = sentence(900, 60).split()
+    runs = [" ".join(passage[i:i + 4]) for i in range(57)]
+    fuzzy = changed(" ".join(passage), 4, 3)
+    # Earlier documents hold every four words of the passage, but never more of it.
+    scattered = [" ".join(f"{run} filler{n}x{i}" for i, run in enumerate(runs)) for n in range(6)]
+    copies = [f"{sentence(901 + i, 80)} {text} {sentence(950 + i, 80)}" for i, text in enumerate([" ".join(passage), " ".join(passage), fuzzy])]
+    for earlier in (1, 6):
+        found = {(r["of_doc_id"], r["doc_id"]): r["words"] for r in repeated_passages(documents(scattered[:earlier] + copies)).collect()}
+        assert found[earlier, earlier + 1] >= 60
+        assert max(found.get((earlier + i, earlier + 2), 0) for i in (0, 1)) >= 50
