@@ -17,6 +17,7 @@ entry in each list, so it makes no shard larger than others.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -69,7 +70,21 @@ class BackoffAutomaton:
         return (seen + PRIOR_PAIRS * self.after_one[pairs]) / (self.seen[states] + PRIOR_PAIRS)
 
 
-def numbered(texts: pd.Series) -> tuple[Numbers, np.ndarray, np.ndarray, np.ndarray]:
+def packed_text(text: Column) -> Column:
+    """Each text compressed by itself, which takes less room in a shuffle than compressed rows."""
+
+    def compress(texts: pd.Series) -> pd.Series:
+        packer = zstandard.ZstdCompressor(level=3)
+        return texts.map(lambda text: packer.compress(text.encode()))
+
+    return F.pandas_udf(compress, "binary")(text)
+
+
+def texts_of(rows: pd.DataFrame) -> Iterator[str]:
+    return (zstandard.decompress(packed).decode() for packed in rows["packed"])
+
+
+def numbered(texts: Iterable[str]) -> tuple[Numbers, np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of all tokens, the texts as one row of them, each one's pair with the state before it, and the texts' lengths.
 
     A pair is state * number of tokens + token. A text begins in the state behind the end mark of the text before it.
@@ -127,7 +142,7 @@ LISTS = "shard int, block int, words binary, word_counts binary, pairs binary, p
 
 def list_needed(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
     """What the texts of one block hold, with its counts in the documents learned from: one row for every shard."""
-    numbers, tokens, pairs, lengths = numbered(rows["text"])
+    numbers, tokens, pairs, lengths = numbered(texts_of(rows))
     learned = np.repeat(rows["learned"].to_numpy(dtype=bool), lengths)
     kinds, at = np.unique(pairs, return_inverse=True)
     places, triples = tripled(tokens, at, lengths, len(numbers))
@@ -179,7 +194,7 @@ def score_block(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """Scores the texts of one block with the counts that it has asked for."""
     answers = answers.sort_values("shard")
     tokens, kinds, once = (int(answers[name].sum()) for name in ("tokens", "kinds", "once"))
-    numbers, read, pairs, lengths = numbered(rows["text"])
+    numbers, read, pairs, lengths = numbered(texts_of(rows))
     pairs, at = np.unique(pairs, return_inverse=True)
     places, triples = tripled(read, at, lengths, len(numbers))
     triples, triple_at = np.unique(triples, return_inverse=True)
@@ -208,7 +223,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = 1 + size // BLOCK_CHARS
     shards = min(blocks, MOST_SHARDS)
     texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), "doc_id",
-                        lower_ascii(F.coalesce("text", F.lit(""))).alias("text"),
+                        packed_text(lower_ascii(F.coalesce("text", F.lit("")))).alias("packed"),
                         (~F.coalesce(held_out, F.lit(False))).alias("learned"))
     lists = texts.groupBy("block").applyInPandas(lambda rows: list_needed(rows, shards), LISTS)
     answers = lists.groupBy("shard").applyInPandas(add_up, ANSWERS)
