@@ -7,6 +7,10 @@ newest readable (non-empty) revision of each year is read.
 
 from __future__ import annotations
 
+import csv
+import zlib
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,6 +139,73 @@ def newest_revision_rows(spark: SparkSession, root: str, first_year: int = FIRST
     return picked.select("EVENT_ID", *[F.col(f"r.{c}").alias(c) for c in columns if c != "EVENT_ID"])
 
 
+def _first_line_and_fault(content: bytes, packed: bool) -> tuple[str | None, str | None]:
+    """A CSV file's header line, and why the file can't be read whole (None if it can)."""
+    header, quotes, size = b"", 0, 0
+    reader = zlib.decompressobj(31) if packed else None
+    try:
+        for start in range(0, len(content), 1 << 20):
+            part = content[start:start + (1 << 20)]
+            while part:
+                text = reader.decompress(part) if packed else part
+                quotes, size = quotes + text.count(b'"'), size + len(text)
+                if b"\n" not in header:
+                    header += text
+                part = reader.unused_data if packed and reader.eof else b""
+                if part:  # another compressed member follows
+                    reader = zlib.decompressobj(31)
+    except zlib.error as error:
+        return None, str(error)
+    if packed and not reader.eof:
+        return None, "ends early"
+    if quotes % 2:
+        return None, "ends inside a quoted field"
+    if not size:
+        return None, "empty"
+    return header.split(b"\n")[0].decode("utf-8-sig", errors="replace").rstrip("\r"), None
+
+
+def checked_csvs(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, header, fault) of every CSV file of a folder, plain or compressed with gzip; ``fault`` is null if it can be read whole."""
+
+    def check(paths: pd.Series, contents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_first_line_and_fault(content, path.endswith(".gz")) for path, content in zip(paths, contents)],
+                            columns=["header", "fault"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(folder)
+    return files.select("path", F.pandas_udf(check, "header string, fault string")("path", "content").alias("found")).select("path", "found.*")
+
+
+def csv_union_scan(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All detail rows of a folder of CSV files, matched by column name, and the files skipped: (file_name, fault).
+
+    A file is read whole or not at all. Columns that it lacks, empty fields and numbers that are NaN are null; other text is unchanged.
+    ``source_file`` is the file's name. Repeated rows stay. A folder without a CSV file is an error. Files with the same
+    header are one scan.
+    """
+    files = checked_csvs(spark, folder).collect()  # one row for each file
+    if not files:
+        raise FileNotFoundError(f"no CSV file in {folder}")
+    skipped = spark.createDataFrame([(f["path"].rsplit("/", 1)[-1], f["fault"]) for f in files if f["fault"]], "file_name string, fault string")
+    layouts: dict[str, list[str]] = {}
+    for f in files:
+        if not f["fault"]:
+            layouts.setdefault(f["header"], []).append(f["path"])
+    fields = [f for f in DETAIL_SCHEMA.fields if f.name not in ("source_file", "landed_at")]
+    rows = spark.createDataFrame([], T.StructType([*fields, DETAIL_SCHEMA["source_file"]]))
+    for header, paths in layouts.items():
+        names = [name.strip().upper() for name in next(csv.reader([header]))]
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+        read = spark.read.schema(schema).options(header=True, multiLine=True, escape='"', enforceSchema=True, mode="PERMISSIVE").csv(paths)
+        text = {f.name: F.nullif(F.col(f"c{names.index(f.name)}"), F.lit("")) for f in fields if f.name in names}
+        typed = []
+        for f in fields:
+            value = text.get(f.name, F.lit(None)).try_cast(f.dataType)
+            typed.append((F.when(~F.isnan(value), value) if isinstance(f.dataType, T.DoubleType) else value).alias(f.name))
+        rows = rows.unionByName(read.select(*typed, F.col("_metadata.file_name").alias("source_file")))
+    return rows, skipped
+
+
 def read_landed_csvs(spark: SparkSession, paths: list[str], listing: DataFrame | None = None) -> DataFrame:
     """Detail rows of landed yearly CSV files (gzip or plain), unioned by column name.
 

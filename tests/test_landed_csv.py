@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from squall.sources.landed import DETAIL_SCHEMA, read_landed_csvs
+from squall.sources.landed import DETAIL_SCHEMA, csv_union_scan, read_landed_csvs
 
 _HEADER_A = "EVENT_ID,EPISODE_ID,STATE,EVENT_TYPE,DAMAGE_PROPERTY,EVENT_NARRATIVE,MAGNITUDE"
 _HEADER_B = "episode_id,EVENT_ID,EVENT_TYPE,STATE,MAGNITUDE,DAMAGE_PROPERTY,EXTRA_COL"
@@ -45,3 +45,26 @@ def test_union_by_name_with_types_and_quoted_lines(spark):
 def test_no_readable_file_fails(spark):
     with pytest.raises(FileNotFoundError):
         read_landed_csvs(spark, [os.path.join(tempfile.mkdtemp(prefix="landed-csv-"), "missing.csv")])
+
+
+def test_broken_files_add_no_rows_and_are_reported(spark):
+    folder = tempfile.mkdtemp(prefix="landed-csv-")
+    # Made-up archive rows; the broken files are cut off on purpose.
+    lines = [_HEADER_A] + [f'{i},10,KANSAS,Hail,," b, ""c""\nd \\",NaN' for i in range(2000)]
+    whole = _write(folder, "whole.csv.gz", lines + lines[1:2])
+    _write(folder, "other.csv", [_HEADER_B, "11,5000,Flood, IOWA ,2.5,2M,x"], compress=False)
+    with open(whole, "rb") as f:
+        content = f.read()
+    with open(os.path.join(folder, "cut.csv.gz"), "wb") as f:
+        f.write(content[:len(content) // 2])
+    _write(folder, "open_quote.csv", [_HEADER_A, '1,10,KANSAS,Hail,,"never closed'], compress=False)
+    rows, skipped = csv_union_scan(spark, folder)
+    assert {r["file_name"] for r in skipped.collect()} == {"cut.csv.gz", "open_quote.csv"}
+    found = rows.collect()
+    assert len(found) == 2002 and {r["source_file"] for r in found} == {"whole.csv.gz", "other.csv"}
+    first = next(r for r in found if r["EVENT_ID"] == 7)
+    assert first["EVENT_NARRATIVE"] == ' b, "c"\nd \\' and first["MAGNITUDE"] is None and first["DAMAGE_PROPERTY"] is None
+    other = next(r for r in found if r["EVENT_ID"] == 5000)
+    assert (other["STATE"], other["MAGNITUDE"], other["EVENT_NARRATIVE"]) == (" IOWA ", 2.5, None)
+    with pytest.raises(FileNotFoundError):
+        csv_union_scan(spark, tempfile.mkdtemp(prefix="landed-csv-"))
