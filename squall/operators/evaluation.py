@@ -227,15 +227,11 @@ def mcnemar_tests(pred: DataFrame) -> DataFrame:
     return rows.withColumn("Significant", stars)
 
 
-def baseline_classifiers(labelled: DataFrame, seed: int = 42, n_classes: int = N_CLASSES) -> DataFrame:
+def baseline_classifiers(labelled: DataFrame, seed: int = 42, n_classes: int = N_CLASSES, repeats: int = 50) -> DataFrame:
     """Majority-class and prior-sampling baselines scored on the test labels.
 
-    The prior-sampling baseline gives each test row a class with probability
-    equal to the training prior. Draws are keyed by event id and assigned by
-    quota within each true label (rows ordered by their keyed draw fill the
-    classes in prior proportion), so each row's class still follows the
-    prior while the metrics sit at their expected values instead of wandering
-    by sampling noise on small test sets.
+    The prior-sampling baseline draws a class for each test row by itself, with the training priors as chances. It does so ``repeats``
+    times, and its scores are means over these.
     """
     train = labelled.filter(F.col("split") == "train")
     test = labelled.filter(F.col("split") == "test").select("event_id", "label")
@@ -250,16 +246,16 @@ def baseline_classifiers(labelled: DataFrame, seed: int = 42, n_classes: int = N
     for c in range(n_classes):
         acc += prior.get(c, 0.0)
         cum.append((c, acc))
-    w = Window.partitionBy("label").orderBy("_u", "event_id")
-    ranked = (test.withColumn("_u", keyed_uniform(F.col("event_id"), seed, 7))
-              .withColumn("_pos", (F.row_number().over(w) - 0.5) / F.count(F.lit(1)).over(Window.partitionBy("label"))))
+    drawn = test.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).withColumn(
+        "_u", keyed_uniform(F.col("event_id"), seed, F.col("turn")))
     pick = F.lit(cum[-1][0])
     for c, edge in reversed(cum[:-1]):
-        pick = F.when(F.col("_pos") < edge, F.lit(c)).otherwise(pick)
-    strat_pred = ranked.select(F.lit("stratified").alias("model"), "event_id", "label", pick.alias("prediction"))
+        pick = F.when(F.col("_u") < edge, F.lit(c)).otherwise(pick)
+    strat_pred = drawn.select(F.concat(F.lit("stratified,"), "turn").alias("model"), "event_id", "label", pick.alias("prediction"))
     both = maj_pred.unionByName(strat_pred)
     m = label_metrics(confusion_counts(both, ["model"]), ["model"])
-    return m.select(F.col("model").alias("baseline"), "accuracy", "macro_f1", "kappa")
+    return m.groupBy(F.substring_index("model", ",", 1).alias("baseline")).agg(
+        *[F.avg(name).alias(name) for name in ("accuracy", "macro_f1", "kappa")])
 
 
 def _poisson_one(u: Column) -> Column:

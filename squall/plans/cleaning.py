@@ -65,6 +65,8 @@ def ef_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned coordinates of every event; the result ``nulled_begin_points`` reports how many points were nulled."""
+    write_result_csv(nulled_begin_points(spark, root), "nulled_begin_points", f"{output_root(spark)}/results")
     return processed_events(spark, root).select("EVENT_ID", "BEGIN_LAT", "BEGIN_LON", "END_LAT", "END_LON")
 
 

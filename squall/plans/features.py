@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from squall.operators import features as ft
 from squall.operators.ordering import checkpointed
 from squall.plans.tables import processed_events
+from squall.session import output_root
+from squall.sinks import write_result_csv
 
 _CACHE: dict[tuple, object] = {}
 # Folds used by the tree, boosting and forest searches, the neighbour search, and the kernel machine.
@@ -45,6 +47,8 @@ def split_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """The split of every row; the result ``split_sizes`` holds its sizes per label and in total."""
+    write_result_csv(split_sizes(spark, root), "split_sizes", f"{output_root(spark)}/results")
     return split_table(spark, root).select("EVENT_ID", "label", "split")
 
 

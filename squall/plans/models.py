@@ -193,7 +193,8 @@ def batch_predict(spark: SparkSession, root: str, model: str = "random_forest")
 
     The model saved under ``models/<model>/<version_tag>`` is loaded; if this
     deployment has none yet, it is fitted once with the stored settings and
-    saved under that tag, then loaded back. An unknown model name raises.
+    saved under that tag, then loaded back. The predictions are written as a
+    table, which is returned. An unknown model name raises.
     """
     info = _stored_models(spark, root).filter(F.col("model") == model).select("version_tag", "params").first()
     if info is None:
@@ -205,7 +206,10 @@ def batch_predict(spark: SparkSession, root: str, model: str = "random_forest")
     if not path_exists(spark, path):
         train_tier_model(spark, root, family, params=recorded_params(family, info["params"]),
                          version_tag=info["version_tag"])
-    return predict_with_version(spark, root, model, info["version_tag"])
+    scored = predict_with_version(spark, root, model, info["version_tag"])
+    out = f"{output_root(spark)}/predictions/{model}/batch-{uuid.uuid4().hex[:10]}"
+    scored.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def predict_with_version(spark: SparkSession, root: str, model: str, version_tag: str) -> DataFrame:
