@@ -39,6 +39,13 @@ def parse_damage(col: Column) -> Column:
             .otherwise(F.lit(0.0)))
 
 
+def unreadable_damage(col: Column) -> Column:
+    """Whether text holds something that ``parse_damage`` can't read and takes as 0. Null and blank text hold nothing."""
+    text = F.upper(strip_blanks(F.coalesce(col, F.lit(""))))
+    number = F.regexp_extract(text, _SUFFIXED, 1).try_cast("double")  # null also with two or more dots
+    return (text != "") & ~F.when(text.rlike(_SUFFIXED), number.isNotNull()).otherwise(text.rlike(_PLAIN_NUMBER))
+
+
 def log_damage(total: Column) -> Column:
     """log10 of positive damage, else 0."""
     return F.when(total > 0, F.log10(total)).otherwise(F.lit(0.0))
