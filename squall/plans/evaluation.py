@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import evaluation as ev
-from squall.session import output_root
+from squall.session import scratch_path
 from squall.sources.landed import table_path
 
 
@@ -79,11 +79,13 @@ def model_evaluation_report(spark: SparkSession, root: str, n_boot: int = 1000)
     from squall.plans.models import temporal_validation
 
     pred = read_predictions(spark, root)
-    base = ev.baseline_classifiers(read_labelled(spark, root))
-    boot = ev.bootstrap_ci(pred, n_boot=n_boot)
-    kappa = ev.cohen_kappa(pred)
-    tests = ev.mcnemar_tests(pred)
-    temporal = temporal_validation(spark, root)
+    folder = scratch_path(spark, "evaluation")
+    saved = {}
+    for name, df in (("baselines", ev.baseline_classifiers(read_labelled(spark, root))), ("bootstrap", ev.bootstrap_ci(pred, n_boot=n_boot)),
+                     ("kappa", ev.cohen_kappa(pred)), ("mcnemar", ev.mcnemar_tests(pred)), ("temporal", temporal_validation(spark, root))):
+        df.write.parquet(f"{folder}/{name}")  # read back below, so that no part is worked out twice
+        saved[name] = spark.read.parquet(f"{folder}/{name}")
+    base, boot, kappa, tests, temporal = saved.values()
     none = F.lit(None).cast("double")
     parts = [
         base.select(F.lit("baseline").alias("section"), F.col("baseline").alias("subject"),
@@ -106,8 +108,4 @@ def model_evaluation_report(spark: SparkSession, root: str, n_boot: int = 1000)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    folder = f"{output_root(spark)}/results/evaluation"
-    for name, df in (("baselines", base), ("bootstrap", boot), ("kappa", kappa), ("mcnemar", tests),
-                     ("temporal", temporal)):
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
     return out
