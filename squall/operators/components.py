@@ -4,8 +4,8 @@ Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
 every component into a star around its smallest node in O(log^2 n)
 rounds. Every table is keyed by optional extra columns, so many
 independent graphs (for example, one per parameter setting) are solved in
-the same rounds. Each round's edges are checkpointed, which keeps the
-lineage short and lets a lost executor recompute one round only.
+the same rounds. Each round's edges are stored, which keeps the plan
+small and lets a lost executor recompute one round only.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squall.operators.ordering import stored
 from squall.session import checkpoint_dir_of
 
 
@@ -52,15 +53,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str] | N
     """
     keys = keys or []
     spark = nodes.sparkSession
-    can_checkpoint = checkpoint_dir_of(spark) is not None
+    can_store = checkpoint_dir_of(spark) is not None
     e = _both_ways(edges, keys)
-    if can_checkpoint:
-        e = e.checkpoint(eager=True)
+    if can_store:
+        e = stored(e)
     previous = _signature(e, keys)
     for _ in range(max_rounds):
         e = _small_star(_large_star(e, keys), keys)
-        if can_checkpoint:
-            e = e.checkpoint(eager=True)
+        if can_store:
+            e = stored(e)
         current = _signature(e, keys)
         if current == previous:
             break
