@@ -76,6 +76,16 @@ def test_dbscan_matches_brute_force(spark, eps, min_pts):
         assert got[eid] == (label[i], bool(core[i])), eid
 
 
+def test_dense_points_are_not_compared_one_by_one(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, 35.0 + rng.uniform(0, 0.2), -97.0 + rng.uniform(0, 0.2)) for i in range(2000)]
+    compared, original = [], spatial._compared
+    monkeypatch.setattr(spatial, "_compared", lambda *tables: compared.append(original(*tables)) or compared[-1])
+    df = spark.createDataFrame(rows, "EVENT_ID long, BEGIN_LAT double, BEGIN_LON double")
+    assert {(r["CLUSTER"], r["is_core"]) for r in spatial.dbscan(df, 0.015, 20).collect()} == {(0, True)}
+    assert len(compared) == 3 and all(pairs.isEmpty() for pairs in compared)
+
+
 def test_point_silhouette_matches_brute_force(spark):
     rows = planted_points(n_background=20)
     df = spark.createDataFrame(rows, "EVENT_ID long, BEGIN_LAT double, BEGIN_LON double")
