@@ -8,8 +8,8 @@ depend on the order or grouping in which files land. In update mode each
 micro-batch hands ``foreachBatch`` the events whose current row it touched:
 
 * the changed rows go to ``rows/batch=<id>``;
-* signed per-type contributions (new row +1, replaced row -1) go to
-  ``totals/batch=<id>``.
+* signed contributions of each landed file per type (new row +1, replaced
+  row -1) go to ``totals/batch=<id>``.
 
 Both writes overwrite only their own batch folder, so a batch replayed after
 a failure writes the same files again. The current table is the row of the
@@ -35,6 +35,11 @@ CURRENT_COLUMNS = ["EVENT_ID", "EPISODE_ID", "EVENT_TYPE", "STATE", "BEGIN_DATE_
                    "DAMAGE_CROPS", "source_file", "landed_at"]
 
 
+# A micro-batch takes landed files until they hold so many bytes. What a batch costs beside its rows, such as storing the state and
+# looking up replaced rows, then follows the data and not the number of files.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
 def data_year(source_file: Column) -> Column:
     return F.regexp_extract(source_file, r"_d(\d{4})", 1).try_cast("int")
 
@@ -50,13 +55,14 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def detail_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed detail rows as a stream, one landed file per micro-batch by default.
+def detail_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed detail rows as a stream, in micro-batches of ``files_per_trigger`` files or else of about ``BATCH_BYTES``.
 
     ``path`` is a folder of landed files or a single file; a single file is
     watched through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(DETAIL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(DETAIL_SCHEMA).option(*limit)
     if _is_directory(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
@@ -72,13 +78,13 @@ def current_rows(stream: DataFrame, first_year: int = FIRST_YEAR, last_year: int
     return kept.groupBy("EVENT_ID").agg(F.max_by(row, order).alias("row"))
 
 
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    """Signed (EVENT_TYPE, count, total_damage, positive) of current rows."""
+def _contributions(rows: DataFrame, sign: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Signed (EVENT_TYPE, count, total_damage, positive) of current rows, for each value of their columns ``by``."""
     total = F.coalesce(parse_damage(F.col("row.DAMAGE_PROPERTY")), F.lit(0.0)) + \
         F.coalesce(parse_damage(F.col("row.DAMAGE_CROPS")), F.lit(0.0))
-    typed = rows.select(title_case(F.col("row.EVENT_TYPE")).alias("EVENT_TYPE"), total.alias("d")) \
+    typed = rows.select(*[F.col(f"row.{c}") for c in by], title_case(F.col("row.EVENT_TYPE")).alias("EVENT_TYPE"), total.alias("d")) \
         .filter(F.col("EVENT_TYPE").isNotNull())
-    return typed.groupBy("EVENT_TYPE").agg(
+    return typed.groupBy(*by, "EVENT_TYPE").agg(
         (F.lit(sign) * F.count("*")).cast("long").alias("count"),
         (F.lit(float(sign)) * F.sum("d")).alias("total_damage"),
         (F.lit(sign) * F.sum((F.col("d") > 0).cast("long"))).cast("long").alias("positive"))
@@ -109,15 +115,15 @@ def _upsert_batch(base: str):
         # micro-batch is computed once.
         changed.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
         changed = spark.read.parquet(f"{base}/rows/batch={batch_id}")
-        plus = _contributions(changed, 1)
+        plus = _contributions(changed, 1, ("source_file",))
         replaced = table_before(spark, base, batch_id, changed.select("EVENT_ID"))
         if replaced is not None:
-            plus = plus.unionByName(_contributions(replaced, -1))
+            plus = plus.unionByName(_contributions(replaced, -1, ("source_file",)))
         plus.write.mode("overwrite").parquet(f"{base}/totals/batch={batch_id}")
     return run
 
 
-def run_upserts(spark: SparkSession, source: str, base: str, files_per_trigger: int = 1) -> None:
+def run_upserts(spark: SparkSession, source: str, base: str, files_per_trigger: int | None = None) -> None:
     """Process every landed file not yet processed, then stop (resumable)."""
     query = (current_rows(detail_stream(spark, source, files_per_trigger)).writeStream
              .outputMode("update").foreachBatch(_upsert_batch(base))

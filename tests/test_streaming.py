@@ -61,6 +61,23 @@ def test_restart_late_revision_and_retraction(spark):
     assert totals == {"Hail": (2, 1000.0, 1), "Tornado": (1, 2e6, 1)}
 
 
+def test_small_files_share_a_batch(spark, monkeypatch):
+    """A batch takes many small files, no more than its bytes allow, and counts each file by itself."""
+    landing, base = tempfile.mkdtemp(prefix="stream-test-"), tempfile.mkdtemp(prefix="stream-test-")
+    names = [f"details_d2019_c202001{day:02d}.csv.gz" for day in range(1, 7)]
+    for day, name in enumerate(names, 1):
+        _land(landing, f"{day}.parquet", [_row(day, "hail", "1K", name, day), _row(99, "flood", f"{day}K", name, day)])
+    up.run_upserts(spark, landing, f"{base}/all")
+    monkeypatch.setattr(up, "BATCH_BYTES", os.path.getsize(f"{landing}/1.parquet") * 5 // 2)
+    up.run_upserts(spark, landing, f"{base}/some")
+    for name, batches in (("all", 1), ("some", 3)):
+        totals = spark.read.parquet(f"{base}/{name}/totals")
+        assert totals.select("batch").distinct().count() == batches
+        assert {r["source_file"]: r["n"] for r in totals.groupBy("source_file").agg(F.sum("count").alias("n")).collect()} == dict.fromkeys(names[:-1], 1) | {names[-1]: 2}
+        assert {r["EVENT_TYPE"]: (r["count"], r["total_damage"]) for r in up.type_totals(spark, f"{base}/{name}").collect()} == {
+            "Hail": (6, 6000.0), "Flood": (1, 6000.0)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_upserts_match_sql_and_totals_match_table(spark, data_root, folder):
     root = os.path.join(data_root, folder)
