@@ -33,6 +33,16 @@ def test_knn_matches_brute_force_with_small_steps(spark, monkeypatch, metric):
         assert abs(got[key][1] - d) < 1e-12
 
 
+def test_smallest_of_each_row_with_ties_and_gaps():
+    rng = np.random.default_rng(3)
+    found = rng.integers(0, 6, size=(50, 30)).astype(float)
+    found[rng.random(found.shape) < 0.2] = np.inf
+    found[0], found[1, 2:], found[2, ::2] = np.inf, np.inf, np.nan
+    for k in (1, 7, 30, 40):
+        got = list(zip(*neighbours.smallest(found, k)))
+        assert got == [(i, j) for i in range(50) for j in np.argsort(found[i], kind="stable")[:k] if np.isfinite(found[i, j])]
+
+
 @pytest.fixture(scope="module")
 def clusters(spark):
     """600 points in 6 distant clusters, with a class and a fold."""
