@@ -77,3 +77,26 @@ def test_neighbours_of_each_fold_within_a_class(clusters):
 def test_no_reference_rows(clusters):
     _, df = clusters
     assert neighbours.knn(df, df.limit(0), k=3).count() == 0
+
+
+def test_estimated_distances_lose_no_neighbour():
+    rng = np.random.default_rng(8)
+    b = rng.integers(0, 3, size=(3000, 7)) + 1e6  # many ties, far from the origin
+    b[5], b[6], b[7, 2] = 1e9, np.nan, np.inf
+    a, own = b[:200], (np.arange(200), np.arange(200) + 1)
+    for k in (1, 20, 4000):
+        got = [[] for _ in a]
+        for query, row, away in neighbours.nearest_rows(a, b, k, "euclidean", own):
+            for i, j, d in zip(query, row, away):
+                got[i].append((j, d))
+        for i in range(0, 200, 1 if k < 4000 else 50):
+            d = np.sqrt(((a[i] - b) ** 2).sum(axis=1))
+            d[i] = np.inf
+            assert [j for j, _ in got[i]] == [j for j in np.argsort(d, kind="stable")[:k] if np.isfinite(d[j])]
+
+
+def test_wide_queries_are_sent_to_few_cells(spark):
+    x = np.random.default_rng(9).normal(size=(6000, 40))  # no clusters: every cell may hold a neighbour
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "id long, v array<double>")
+    visits, _ = neighbours.visited_cells(df.withColumn("within", F.lit("")), df.withColumn("part", F.lit("\0")), 5, "euclidean", True)
+    assert visits.groupBy("id").count().agg(F.max("count")).first()[0] * 40 * 8 <= neighbours.VISIT_BYTES
