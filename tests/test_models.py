@@ -305,3 +305,17 @@ def test_boosting_grows_a_tree_for_every_round(spark):
 
 def test_registered_forest_search_is_the_full_one():
     assert models.REGISTERED_SEARCH["random_forest"] == (cl.SEARCH_DRAWS["random_forest"], FOLDS_DEFAULT)
+
+
+def test_only_a_search_builds_training_sets_for_folds(monkeypatch):
+    asked = []
+
+    def rows(spark, root, n_folds, smote_k):
+        asked.append(n_folds)
+        raise InterruptedError
+
+    monkeypatch.setattr(models, "training_rows", rows)
+    for family, params in (("random_forest", {}), ("neural_network", None), ("decision_tree", None)):
+        with pytest.raises(InterruptedError):
+            models.train_tier_model(None, "", family, params=params)
+    assert asked == [0, 0, FOLDS_DEFAULT]
